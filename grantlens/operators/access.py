@@ -191,7 +191,8 @@ def identity_to_account_access(wh: Warehouse, email: str | Column, day: date,
     at = end_of_day(clamp_to_yesterday(day, today))
     pairs = identity_access_at(wh, email, day, today).select(
         F.col("via_source").alias("source"), F.col("via_account").alias("username")).distinct()
-    return account_access_snapshot(wh, at).join(pairs, ["source", "username"], "left_semi")
+    return (account_access_snapshot(wh, at).join(pairs, ["source", "username"], "left_semi")
+            .select(*ACCOUNT_SNAPSHOT_COLUMNS))
 
 
 def access_at_many_instants(wh: Warehouse, instants: Sequence[datetime]) -> DataFrame:

@@ -23,7 +23,7 @@ GRANTED_SERIES = "Granted entitlements"
 UNAPPROVED_SERIES = "Unapproved entitlements"
 
 
-def _actual_with_instant(wh: Warehouse, start: date, end: date, policy_source: str) -> DataFrame:
+def actual_with_instant(wh: Warehouse, start: date, end: date, policy_source: str) -> DataFrame:
     instants = [end_of_day(d) for d in days_in_range(start, end)]
     return access_at(wh, instants, exclude_source=policy_source).select(
         "as_of", F.to_date("as_of").alias("snapshot_date"), "identity_id", "account_id",
@@ -34,26 +34,31 @@ def actual_entitlements_daily(wh: Warehouse, start: date, end: date,
                               policy_source: str) -> DataFrame:
     """One row per day, identity, account and entitlement held at the day's end, leaving out
     entitlements of the policy system itself."""
-    return _actual_with_instant(wh, start, end, policy_source).drop("as_of")
+    return actual_with_instant(wh, start, end, policy_source).drop("as_of")
 
 
-def _unapproved_with_instant(wh: Warehouse, start: date, end: date,
-                             policy_source: str) -> DataFrame:
-    actual = _actual_with_instant(wh, start, end, policy_source).alias("a")
-    wanted = wh.wanted_access.alias("w")
+def without_approved(actual: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of a daily actual table (with its ``as_of`` instant) that no wanted row for the same
+    identity, source and entitlement approves at that instant."""
+    a, w = actual.alias("a"), wanted.alias("w")
     approved = ((F.col("a.identity_id") == F.col("w.identity_id"))
                 & (F.col("a.source") == F.col("w.source"))
                 & (F.col("a.entitlement_id") == F.col("w.entitlement_id"))
                 & (F.col("w.valid_from") <= F.col("a.as_of"))
                 & (F.col("w.valid_to").isNull() | (F.col("a.as_of") < F.col("w.valid_to"))))
-    return actual.join(wanted, approved, "left_anti")
+    return a.join(w, approved, "left_anti")
+
+
+def unapproved_with_instant(wh: Warehouse, start: date, end: date,
+                             policy_source: str) -> DataFrame:
+    return without_approved(actual_with_instant(wh, start, end, policy_source), wh.wanted_access)
 
 
 def unapproved_entitlements_daily(wh: Warehouse, start: date, end: date,
                                   policy_source: str) -> DataFrame:
     """Daily held access with no wanted row for the same identity, source and entitlement in
     force at that day's end. The account is not part of approval."""
-    return _unapproved_with_instant(wh, start, end, policy_source).select(*DAILY_KEY)
+    return unapproved_with_instant(wh, start, end, policy_source).select(*DAILY_KEY)
 
 
 def unapproved_entitlements_timeseries(unapproved: DataFrame) -> DataFrame:

@@ -400,3 +400,44 @@ def history_integrity_report(spark, tables_dir) -> DataFrame:
 
 def dangling_references(spark, tables_dir) -> DataFrame:
     return quality.dangling_references(_wh(spark, tables_dir))
+
+
+# Batch refresh and history -------------------------------------------------------------------
+
+def _output_root(spark, output_root: str | None, purpose: str) -> str:
+    from grantlens.session import work_dir
+    return output_root or work_dir(spark, purpose)
+
+
+def build_account_history(spark, tables_dir, output_root: str | None = None) -> DataFrame:
+    """Rebuild the account history from the raw extracts and write it to a new location (never
+    over its input); returns the stored history."""
+    from grantlens.operators.history import build_account_history as build
+    wh = _wh(spark, tables_dir)
+    path = f"{_output_root(spark, output_root, 'account-history')}/account_history"
+    build(wh.account_extracts, wh.extract_runs).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize_policy_snapshots(spark, tables_dir, output_root: str | None = None,
+                                 start: date = DAILY_START, end: date = REPORT_DAY,
+                                 run_id: str | None = None) -> DataFrame:
+    from grantlens.plans import refresh
+    return refresh.materialize_policy_snapshots(
+        _wh(spark, tables_dir), _output_root(spark, output_root, "snapshots"), start, end,
+        POLICY_SOURCE, run_id)
+
+
+def publish_serving_views(spark, tables_dir, workspace: str | None = None,
+                          today: date = REPORT_DAY) -> DataFrame:
+    from grantlens.plans import refresh
+    return refresh.publish_serving_views(
+        _wh(spark, tables_dir), _output_root(spark, workspace, "workspace"), today)
+
+
+def refresh_access_warehouse(spark, tables_dir, output_root: str | None = None,
+                             today: date = REPORT_DAY, run_id: str | None = None) -> DataFrame:
+    from grantlens.plans import refresh
+    return refresh.refresh_access_warehouse(
+        _wh(spark, tables_dir), _output_root(spark, output_root, "warehouse"), today,
+        DAILY_START, today, POLICY_SOURCE, run_id)
