@@ -25,7 +25,7 @@ def read_export_files(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     ``parquet``), read with the declared extract schema."""
     reader = spark.read.schema(ACCOUNT_EXTRACTS)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
+        reader = reader.option("header", "true").option("multiLine", "true").option("escape", "\"")
     return reader.format(fmt).load(path).select(*EXTRACT_COLUMNS)
 
 
@@ -58,15 +58,15 @@ def ingest_account_extracts(extracts: DataFrame, runs: DataFrame, raw_path: str,
     checked = check_extracts(extracts, runs).cache()
     accepted = checked.where(F.col("failed_check").isNull()).drop("failed_check")
     rejected = checked.where(F.col("failed_check").isNotNull())
-    (accepted.withColumn("run", F.col("run_id")).withColumn("src", F.col("source"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("src", "run").parquet(raw_path))
-    (rejected.withColumn("run", F.coalesce(F.col("run_id"), F.lit(-1)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(quarantine_path))
+    (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source", "run_id").parquet(raw_path))
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(quarantine_path))
     checked.unpersist()
     return read_raw_extracts(extracts.sparkSession, raw_path)
 
 
 def read_raw_extracts(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.schema(ACCOUNT_EXTRACTS).parquet(raw_path).select(*EXTRACT_COLUMNS)
+    """The raw table; ``source`` and ``run_id`` come back from the partition folders."""
+    return spark.read.parquet(raw_path).select(
+        *[F.col(f.name).cast(f.dataType) for f in ACCOUNT_EXTRACTS.fields])

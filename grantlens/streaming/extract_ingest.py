@@ -45,4 +45,5 @@ def start_extract_ingest(spark: SparkSession, landing_path: str, fmt: str, runs:
 
 def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     """The accepted rows stored so far."""
-    return spark.read.schema(ACCOUNT_EXTRACTS).parquet(raw_path).select(*EXTRACT_COLUMNS)
+    return spark.read.parquet(raw_path).select(
+        *[F.col(f.name).cast(f.dataType) for f in ACCOUNT_EXTRACTS.fields])
