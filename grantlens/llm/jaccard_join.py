@@ -22,14 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.grouping import (
-    connected_components,
-    meetings,
-    stored,
-    streamed_groups,
-    summed_arrays,
-)
+from grantlens.llm.grouping import connected_components, meetings, stored, streamed_groups
 from grantlens.llm.shingles import mixed, sequence_hashes, shingle_sets, text_blocks, word_hashes
+from grantlens.llm.word_counts import word_counts
 
 #: Counters for word frequencies; words share a counter by hash, whatever the corpus holds.
 WORD_COUNTERS = 1 << 21
@@ -41,21 +36,7 @@ SETS_AT_ONCE = 2000
 
 def word_levels(docs: DataFrame) -> np.ndarray:
     """For each counter, four times the binary logarithm of how often its words occur in all texts."""
-    slots = 16
-
-    def count(batches):
-        counts = np.zeros(WORD_COUNTERS, np.uint32)
-        for batch in batches:
-            for _, data, bounds in text_blocks(batch["text"]):
-                words = word_hashes(data, bounds)[1] % np.uint64(WORD_COUNTERS)
-                counts += np.bincount(words.astype(np.int64), minlength=WORD_COUNTERS).astype(np.uint32)
-        yield pa.RecordBatch.from_pydict({
-            "slot": pa.array(range(slots), pa.int32()),
-            "values": pa.array([x.tobytes() for x in counts.reshape(slots, -1)], pa.binary())})
-
-    sums = summed_arrays(docs.select("text").mapInArrow(count, "slot int, values binary"), "uint32")
-    none = np.zeros(WORD_COUNTERS // slots, np.uint32)
-    return _level(np.concatenate([sums.get(i, none) for i in range(slots)]))
+    return _level(word_counts(docs, WORD_COUNTERS))
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
