@@ -25,22 +25,27 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def meetings(members: DataFrame, keys: list[str], member: str, at_once: int) -> DataFrame:
-    """``members`` with ``block_a`` <= ``block_b``, partitioned and sorted by keys and blocks.
+    """``members`` with ``block_a`` <= ``block_b``, one row for every task that a member goes to.
 
     A group of at most ``at_once`` rows is one block. A larger one is dealt into several blocks by
     the hash of ``member``, and every two of its blocks meet in one task of their own; ``block``
     is the row's own. Two members of one block meet in several tasks, of which one has
-    ``block_a = block_b``.
+    ``block_a = block_b``. ``in_tasks`` then brings the rows of each task together; wide columns are best
+    joined in between.
     """
     large = (members.groupBy(*keys).count().where(F.col("count") > at_once)
              .select(*keys, F.ceil(F.col("count") * 2 / at_once).cast("int").alias("blocks")))
     blocks = F.coalesce(F.col("blocks"), F.lit(1))
-    dealt = (members.join(large, keys, "left")
-             .withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumn("block_a", F.least("block", "other"))
-             .withColumn("block_b", F.greatest("block", "other"))
-             .drop("blocks", "other"))
+    return (members.join(large, keys, "left")
+            .withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumn("block_a", F.least("block", "other"))
+            .withColumn("block_b", F.greatest("block", "other"))
+            .drop("blocks", "other"))
+
+
+def in_tasks(dealt: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``meetings`` partitioned and sorted by keys and blocks."""
     cells = [*keys, "block_a", "block_b"]
     return dealt.repartition(*cells).sortWithinPartitions(*cells)
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.grouping import connected_components, meetings, stored, streamed_groups
+from grantlens.llm.grouping import connected_components, in_tasks, meetings, stored, streamed_groups
 from grantlens.llm.shingles import mixed, sequence_hashes, shingle_sets, text_blocks, word_hashes
 from grantlens.llm.word_counts import word_counts
 
@@ -161,8 +161,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                 "a": pa.array([ids[i] for i, _ in links], pa.int64()),
                 "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    links = (meetings(members.join(texts, "set_id"), ["leader"], "set_id", SETS_AT_ONCE)
-             .mapInArrow(compare, "a long, b long"))
+    dealt = meetings(members, ["leader"], "set_id", SETS_AT_ONCE).join(texts, "set_id")
+    links = in_tasks(dealt, ["leader"]).mapInArrow(compare, "a long, b long")
     components = connected_components(links)
     named = (first_docs.join(components, F.col("first_id") == F.col("node"), "left")
              .select("set_id", F.coalesce("component", "first_id").alias("of_set")))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.grouping import connected_components, meetings, stored, streamed_groups
+from grantlens.llm.grouping import connected_components, in_tasks, meetings, stored, streamed_groups
 from grantlens.llm.vectors import matrix, usable_vectors
 
 #: Vectors that one task compares with each other, and the mean number that a band should leave together.
@@ -129,7 +129,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, misse
             yield pa.RecordBatch.from_pydict({
                 "a": pa.array(own[linked]), "b": pa.array(least[linked]), "n": pa.array(links[linked])})
 
-    found = stored(meetings(dealt, keys, "vec_id", AT_ONCE).mapInArrow(compare, "a long, b long, n long"))
+    found = stored(in_tasks(meetings(dealt, keys, "vec_id", AT_ONCE), keys)
+                   .mapInArrow(compare, "a long, b long, n long"))
     counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     components = connected_components(found.select("a", "b")).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
