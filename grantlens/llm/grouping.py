@@ -8,11 +8,11 @@ tables that the tasks fill.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.session import checkpoint_dir
@@ -50,6 +50,34 @@ def in_tasks(dealt: DataFrame, keys: list[str]) -> DataFrame:
     return dealt.repartition(*cells).sortWithinPartitions(*cells)
 
 
+def possibly_among(ids: DataFrame, most_bits: int = 1 << 28) -> Callable[[Column], Column]:
+    """A test that holds for every id in the one column of ``ids`` and for few others.
+
+    Filtering a wide table with it before a join keeps rows without a partner out of the shuffle. The test
+    is a bitmap of hashes with 16 to 32 bits an id, but at most ``most_bits`` (32 MB), which bounds what is
+    broadcast; with very many ids it lets more rows pass, and the join that follows still decides.
+    """
+    bits = 1 << min(most_bits.bit_length() - 1, max(15, (16 * ids.count()).bit_length()))
+
+    def place(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    places = ids.select((place(F.col(ids.columns[0])) + 1).alias("place"))  # bitmaps count from 1
+    maps = places.groupBy(F.bitmap_bucket_number("place").alias("slot")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    table = np.zeros((max(1, bits // 32768), 4096), np.uint8)
+    for row in maps.collect():
+        table[row["slot"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    held = ids.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @F.arrow_udf("boolean")
+    def among(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda column: among(place(column))
+
+
 def streamed_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of sorted batches, each as one table; keys are integers."""
     held: list[pa.RecordBatch] = []

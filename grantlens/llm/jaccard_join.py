@@ -22,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.grouping import connected_components, in_tasks, meetings, stored, streamed_groups
+from grantlens.llm.grouping import (
+    connected_components,
+    in_tasks,
+    meetings,
+    possibly_among,
+    stored,
+    streamed_groups,
+)
 from grantlens.llm.shingles import mixed, sequence_hashes, shingle_sets, text_blocks, word_hashes
 from grantlens.llm.word_counts import word_counts
 
@@ -143,8 +150,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     members = met.union(met.select("leader", "leader").distinct())
 
     first_docs = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    wanted = first_docs.join(members.select("set_id").distinct(), "set_id")
-    texts = docs.join(wanted, docs["doc_id"] == wanted["first_id"]).select("set_id", "first_id", "text")
+    wanted = stored(first_docs.join(members.select("set_id").distinct(), "set_id"))
+    is_wanted = possibly_among(wanted.select("first_id"))
+    texts = (docs.where(is_wanted(F.col("doc_id"))).join(wanted, F.col("doc_id") == F.col("first_id"))
+             .select("set_id", "first_id", "text"))
 
     def compare(batches):
         for group in streamed_groups(batches, ["leader", "block_a", "block_b"]):
