@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -106,8 +106,10 @@ class Encoder:
             self._known.clear()
             new = list(set(pre_tokens))
         if new:
-            self._known.update(zip(new, self._processor.encode(
-                [as_characters(x.encode()) for x in new])))
+            data = [x.encode() for x in new]
+            text, ends = as_characters(b"".join(data)), list(accumulate(map(len, data)))
+            pieces = [text[a:b] for a, b in zip([0, *ends], ends)]
+            self._known.update(zip(new, self._processor.encode(pieces, num_threads=1)))
         return np.fromiter(chain.from_iterable(map(self._known.__getitem__, pre_tokens)), np.int32)
 
 

@@ -74,7 +74,7 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
                 "doc_id": batch["doc_id"], "lang": batch["lang"], "at": pa.array(at, pa.list_(pa.int32())),
                 "x": pa.array([x[i].astype(np.float32) for x, i in zip(found, at)], pa.list_(pa.float32()))})
 
-    sample = (labelled.join(chosen, "doc_id", "left_semi").select("doc_id", "text", "lang")
+    sample = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", "lang")
               .mapInArrow(rows, "doc_id long, lang string, at array<int>, x array<float>")
               .toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")]))
     names = sample["lang"].to_pylist()

@@ -237,6 +237,9 @@ def archived_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
         F.sha1("payload").alias("payload_digest")))
     held = (found.where("record_type = 'response'").groupBy(F.col("page_id").alias("held_id"))
             .agg(F.max("payload_bytes").alias("held_bytes"), F.max("payload_digest").alias("held_digest")))
-    return (found.join(held, F.col("refers_to") == F.col("held_id"), "left")
-            .select("page_id", F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"),
-                    F.coalesce("payload_digest", "held_digest").alias("payload_digest"), "record_type", "refers_to"))
+    # Only revisits are joined: the null references of all other pages would meet in one task.
+    revisits = (found.where("refers_to is not null").select("page_id", "record_type", "refers_to")
+                .join(held, F.col("refers_to") == F.col("held_id"), "left")
+                .select("page_id", "held_bytes", "held_digest", "record_type", "refers_to"))
+    return found.where("refers_to is null").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").union(revisits)
