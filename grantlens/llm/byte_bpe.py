@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import struct
-from itertools import accumulate, chain
+from array import array
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -109,8 +110,9 @@ class Encoder:
             data = [x.encode() for x in new]
             text, ends = as_characters(b"".join(data)), list(accumulate(map(len, data)))
             pieces = [text[a:b] for a, b in zip([0, *ends], ends)]
-            self._known.update(zip(new, self._processor.encode(pieces, num_threads=1)))
-        return np.fromiter(chain.from_iterable(map(self._known.__getitem__, pre_tokens)), np.int32)
+            ids = self._processor.encode(pieces, num_threads=1)
+            self._known.update(zip(new, [array("i", x).tobytes() for x in ids]))
+        return np.frombuffer(b"".join(map(self._known.__getitem__, pre_tokens)), np.int32)
 
 
 def encode_text(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
@@ -123,7 +125,8 @@ def encode_text(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN)
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, NO_IDS])))
 
-    return encoded(text)
+    # Else Spark would encode once more inside every expression that uses the ids.
+    return encoded.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, tokens: list[bytes]) -> Column:
