@@ -69,14 +69,19 @@ def grants_at(wh: Warehouse, instants: Sequence[datetime],
             .agg(F.min("valid_from").alias("access_granted_date")))
 
 
-def account_grants_at(wh: Warehouse, instants: Sequence[datetime],
-                      exclude_source: str | None = None) -> DataFrame:
-    """Grants at each instant on accounts with a current version then, owner or not."""
-    accounts = versions_at(wh.account_history, ["account_id"], instants).select(
+def accounts_at(wh: Warehouse, instants: Sequence[datetime]) -> DataFrame:
+    """The current version of every account at each instant, owner or not."""
+    return versions_at(wh.account_history, ["account_id"], instants).select(
         "as_of", "account_id", F.col("source").alias("via_source"),
         F.col("username").alias("via_account"), F.col("status").alias("account_status"),
         F.col("identity_id").alias("owner_id"))
-    return grants_at(wh, instants, exclude_source).join(accounts, ["as_of", "account_id"])
+
+
+def account_grants_at(wh: Warehouse, instants: Sequence[datetime],
+                      exclude_source: str | None = None) -> DataFrame:
+    """Grants at each instant on accounts with a current version then, owner or not."""
+    return grants_at(wh, instants, exclude_source).join(
+        accounts_at(wh, instants), ["as_of", "account_id"])
 
 
 def identities_at(wh: Warehouse, instants: Sequence[datetime]) -> DataFrame:
@@ -85,12 +90,18 @@ def identities_at(wh: Warehouse, instants: Sequence[datetime]) -> DataFrame:
         "org_unit_id", "job_title", "manager_id")
 
 
-def access_at(wh: Warehouse, instants: Sequence[datetime],
-              exclude_source: str | None = None) -> DataFrame:
+def access_at(wh: Warehouse, instants: Sequence[datetime], exclude_source: str | None = None,
+              who: Column | None = None) -> DataFrame:
     """Direct access of linked accounts whose owner is in force: one row per (as_of, identity,
-    account, entitlement) with the account's source and username and the identity's labels."""
-    held = account_grants_at(wh, instants, exclude_source).withColumnRenamed("owner_id", "identity_id")
-    return held.join(identities_at(wh, instants), ["as_of", "identity_id"])
+    account, entitlement) with the account's source and username and the identity's labels.
+
+    ``who`` narrows the identities. Accounts meet their owners before the grants are joined, so the
+    large table is joined once, and only with the accounts that are wanted."""
+    people = identities_at(wh, instants)
+    people = people if who is None else people.where(who)
+    owned = accounts_at(wh, instants).withColumnRenamed("owner_id", "identity_id").join(
+        people, ["as_of", "identity_id"])
+    return grants_at(wh, instants, exclude_source).join(owned, ["as_of", "account_id"])
 
 
 def with_entitlement_labels(df: DataFrame, wh: Warehouse, app_origin: bool = False) -> DataFrame:
@@ -112,25 +123,32 @@ def with_org_labels(df: DataFrame, wh: Warehouse) -> DataFrame:
     return df.join(org, "org_unit_id", "left")
 
 
+def identity_access_rows(wh: Warehouse, at: datetime, who: Column | None = None) -> DataFrame:
+    """One row per identity, account and entitlement held at ``at``, with the identity's own labels."""
+    return (access_at(wh, [at], who=who)
+            .groupBy(*ACCESS_KEY, "display_name", "email", "employment_status", "department",
+                     "org_unit_id")
+            .agg(F.min("access_granted_date").alias("access_granted_date")))
+
+
 def identity_access_snapshot(wh: Warehouse, at: datetime) -> DataFrame:
     """Every identity's direct access at ``at`` with org context, granting account (username and
     source), application and the earliest grant start; one row per identity, account and
     entitlement."""
-    rows = (access_at(wh, [at])
-            .groupBy(*ACCESS_KEY)
-            .agg(F.min("access_granted_date").alias("access_granted_date"),
-                 F.any_value(F.struct("display_name", "email", "employment_status", "department",
-                                      "org_unit_id")).alias("_who")))
-    rows = rows.select(*ACCESS_KEY, "access_granted_date", "_who.*")
+    rows = identity_access_rows(wh, at)
     return with_org_labels(with_entitlement_labels(rows, wh), wh).select(*IDENTITY_SNAPSHOT_COLUMNS)
 
 
-def account_access_snapshot(wh: Warehouse, at: datetime) -> DataFrame:
-    """Every account's direct access at ``at`` with its owner when that owner is in force then."""
-    held = account_grants_at(wh, [at])
+def account_access_snapshot(wh: Warehouse, at: datetime, which: Column | None = None) -> DataFrame:
+    """Every account's direct access at ``at`` with its owner when that owner is in force then.
+
+    ``which`` narrows the accounts by ``via_source`` and ``via_account``, before grants are joined."""
+    accounts = accounts_at(wh, [at])
+    accounts = accounts if which is None else accounts.where(which)
     owners = identities_at(wh, [at]).select(
         F.col("identity_id").alias("owner_id"), "identity_id", "display_name", "email")
-    rows = (held.join(owners, "owner_id", "left")
+    rows = (grants_at(wh, [at])
+            .join(accounts.join(owners, "owner_id", "left"), ["as_of", "account_id"])
             .select("account_id", F.col("via_account").alias("username"),
                     F.col("via_source").alias("source"), "account_status", "identity_id",
                     "display_name", "email", "entitlement_source", "entitlement_id",
@@ -159,9 +177,9 @@ def identity_access_at(wh: Warehouse, email: str | Column, day: date, today: dat
     yesterday so a day in progress is never shown."""
     at = end_of_day(clamp_to_yesterday(day, today))
     e = F.lit(email) if isinstance(email, str) else email
-    rows = identity_access_snapshot(wh, at).where(F.col("email") == e)
+    rows = with_entitlement_labels(identity_access_rows(wh, at, F.col("email") == e), wh)
     return _order_access(rows.select(*IDENTITY_ACCESS_AT_COLUMNS), "entitlement_name",
-                         "via_source", "via_account")
+                         "via_source", "via_account", "entitlement_id")
 
 
 def account_access_at(wh: Warehouse, source: str | Column, username: str | Column, day: date,
@@ -169,7 +187,7 @@ def account_access_at(wh: Warehouse, source: str | Column, username: str | Colum
     at = end_of_day(clamp_to_yesterday(day, today))
     s = F.lit(source) if isinstance(source, str) else source
     u = F.lit(username) if isinstance(username, str) else username
-    rows = account_access_snapshot(wh, at).where((F.col("source") == s) & (F.col("username") == u))
+    rows = account_access_snapshot(wh, at, (F.col("via_source") == s) & (F.col("via_account") == u))
     return _order_access(rows, "entitlement_name", "entitlement_source", "username")
 
 
@@ -180,7 +198,8 @@ def identity_summary_at(wh: Warehouse, email: str | Column, day: date, today: da
     e = F.lit(email) if isinstance(email, str) else email
     cols = ["identity_id", "display_name", "email", "employment_status", "department",
             "org_unit_id", "org_unit_name", "org_unit_path", "org_unit_type"]
-    return (identity_access_snapshot(wh, at).where(F.col("email") == e).select(*cols).distinct()
+    return (with_org_labels(identity_access_rows(wh, at, F.col("email") == e), wh)
+            .select(*cols).distinct()
             .orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(1))
 
 

@@ -144,12 +144,9 @@ def unused_entitlements(wh: Warehouse, window_start: datetime, window_end: datet
         F.col("valid_to").isNull() | (F.col("valid_to") > ts(window_start)))
     usage = (proper.groupBy(F.col("entitlement_source").alias("source"), "entitlement_id")
              .agg(F.max(meets.cast("int")).alias("_meets"),
-                  F.max("valid_to").alias("last_held_until")))
+                  F.max(F.when(F.col("valid_from") <= ts(window_end), F.col("valid_to")))
+                  .alias("last_held_until")))
     return (entitlement_list(wh).select(*CATALOG_KEY, "name")
             .join(usage, CATALOG_KEY, "left")
             .where(F.col("_meets").isNull() | (F.col("_meets") == 0))
             .select(*CATALOG_KEY, "name", "last_held_until"))
-
-
-def grants_in_force(wh: Warehouse, at: datetime) -> DataFrame:
-    return wh.grant_history.where(valid_at(ts(at)))

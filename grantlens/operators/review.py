@@ -49,12 +49,13 @@ def peer_outlier_access(wh: Warehouse, at: datetime, min_group: int = 5,
     held = members.join(identity_entitlements(wh, at).select(
         "identity_id", "entitlement_source", "entitlement_id"), "identity_id")
     share = (held.groupBy("department", "job_title", "entitlement_source", "entitlement_id")
-             .agg(F.count_distinct("identity_id").alias("_holders")))
+             .agg(F.count_distinct("identity_id").alias("_holders"))
+             .join(groups.withColumnRenamed("group_size", "_size"), ["department", "job_title"])
+             .withColumn("peer_share", (F.col("_holders") / F.col("_size")).cast("double"))
+             .where(F.col("peer_share") < max_share))
     return (held.select("identity_id", "department", "job_title", "entitlement_source",
                         "entitlement_id", "group_size").distinct()
             .join(share, ["department", "job_title", "entitlement_source", "entitlement_id"])
-            .withColumn("peer_share", (F.col("_holders") / F.col("group_size")).cast("double"))
-            .where(F.col("peer_share") < max_share)
             .select("identity_id", "department", "job_title", "entitlement_source",
                     "entitlement_id", "group_size", "peer_share"))
 

@@ -13,7 +13,7 @@ Calendar defaults:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,6 @@ CHANGES_START = date(2024, 1, 1)
 CHANGES_END = date(2024, 6, 29)
 DAILY_CHANGES_START = date(2024, 6, 1)
 MONTH_ENDS = (date(2023, 1, 31), date(2024, 6, 30))
-UNUSED_SINCE = date(2024, 4, 1)
 POLICY_SOURCE = "policy"
 STALE_DAYS = 7
 
@@ -167,8 +166,10 @@ def entitlement_closure(spark, tables_dir) -> DataFrame:
     return catalog.entitlement_closure(_wh(spark, tables_dir))
 
 
-def unused_entitlements(spark, tables_dir, since: date = UNUSED_SINCE,
+def unused_entitlements(spark, tables_dir, since: date | None = None,
                         today: date = REPORT_DAY) -> DataFrame:
+    """Entitlements unused since a day, by default in the last 90 days."""
+    since = since or today - timedelta(days=90)
     return catalog.unused_entitlements(_wh(spark, tables_dir), start_of_day(since), _now(today))
 
 
@@ -290,8 +291,10 @@ def unapproved_entitlements_daily(spark, tables_dir, start: date = DAILY_START,
     return policy.unapproved_entitlements_daily(_wh(spark, tables_dir), start, end, policy_source)
 
 
-def _unapproved(spark, tables_dir, start=DAILY_START, end=REPORT_DAY,
+def _unapproved(spark, tables_dir, start: date | None = None, end: date = REPORT_DAY,
                 policy_source=POLICY_SOURCE) -> DataFrame:
+    """Unapproved access by day; without a start, of the two weeks that end on ``end``."""
+    start = start or end - timedelta(days=13)
     return policy.unapproved_entitlements_daily(_wh(spark, tables_dir), start, end, policy_source)
 
 
@@ -302,22 +305,25 @@ def unapproved_entitlements_timeseries(spark, tables_dir, start: date = DAILY_ST
                                                                  policy_source))
 
 
-def affected_identities_latest(spark, tables_dir) -> DataFrame:
-    return policy.affected_identities_latest(_unapproved(spark, tables_dir))
+def affected_identities_latest(spark, tables_dir, start: date | None = None,
+                               end: date = REPORT_DAY) -> DataFrame:
+    return policy.affected_identities_latest(_unapproved(spark, tables_dir, start, end))
 
 
-def unapproved_entitlements_latest(spark, tables_dir) -> DataFrame:
-    return policy.unapproved_entitlements_latest(_unapproved(spark, tables_dir))
+def unapproved_entitlements_latest(spark, tables_dir, start: date | None = None,
+                                   end: date = REPORT_DAY) -> DataFrame:
+    return policy.unapproved_entitlements_latest(_unapproved(spark, tables_dir, start, end))
 
 
-def unapproved_by_source_latest(spark, tables_dir) -> DataFrame:
-    return policy.unapproved_by_source_latest(_unapproved(spark, tables_dir))
+def unapproved_by_source_latest(spark, tables_dir, start: date | None = None,
+                                end: date = REPORT_DAY) -> DataFrame:
+    return policy.unapproved_by_source_latest(_unapproved(spark, tables_dir, start, end))
 
 
 def unapproved_identities_latest(spark, tables_dir, today: date = REPORT_DAY) -> DataFrame:
     wh = _wh(spark, tables_dir)
     return policy.unapproved_identities_latest(
-        policy.unapproved_entitlements_daily(wh, DAILY_START, today, POLICY_SOURCE),
+        _unapproved(spark, tables_dir, end=today),
         directory.active_identities(wh, _now(today)))
 
 
@@ -338,9 +344,10 @@ def unapproved_rate_trend(spark, tables_dir, start: date = DAILY_START,
         policy.unapproved_entitlements_daily(wh, start, end, POLICY_SOURCE))
 
 
-def unapproved_by_source_trend(spark, tables_dir) -> DataFrame:
+def unapproved_by_source_trend(spark, tables_dir, start: date | None = None,
+                               end: date = REPORT_DAY) -> DataFrame:
     return policy.unapproved_by_source_trend(
-        policy.unapproved_entitlements_timeseries(_unapproved(spark, tables_dir)))
+        policy.unapproved_entitlements_timeseries(_unapproved(spark, tables_dir, start, end)))
 
 
 def unapproved_access_age(spark, tables_dir, start: date = DAILY_START,
@@ -352,8 +359,9 @@ def policy_coverage_by_application(spark, tables_dir, day: date = REPORT_DAY) ->
     return policy.policy_coverage_by_application(_wh(spark, tables_dir), day, POLICY_SOURCE)
 
 
-def approx_unapproved_identities_trend(spark, tables_dir) -> DataFrame:
-    return policy.approx_unapproved_identities_trend(_unapproved(spark, tables_dir))
+def approx_unapproved_identities_trend(spark, tables_dir, start: date | None = None,
+                                       end: date = REPORT_DAY) -> DataFrame:
+    return policy.approx_unapproved_identities_trend(_unapproved(spark, tables_dir, start, end))
 
 
 def approved_not_granted(spark, tables_dir, today: date = REPORT_DAY) -> DataFrame:
@@ -440,4 +448,4 @@ def refresh_access_warehouse(spark, tables_dir, output_root: str | None = None,
     from grantlens.plans import refresh
     return refresh.refresh_access_warehouse(
         _wh(spark, tables_dir), _output_root(spark, output_root, "warehouse"), today,
-        DAILY_START, today, POLICY_SOURCE, run_id)
+        today - timedelta(days=13), today, POLICY_SOURCE, run_id)

@@ -20,22 +20,22 @@ EXTRACT_COLUMNS = [f.name for f in ACCOUNT_EXTRACTS.fields]
 REQUIRED = ["native_id", "username", "source", "observed_at"]
 
 
+def export_options(fmt: str) -> dict[str, str]:
+    """Reader options of an export format, the same for batch and stream."""
+    return {"header": "true", "multiLine": "true", "escape": "\""} if fmt == "csv" else {}
+
+
 def read_export_files(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     """Export files under ``path`` in ``fmt`` (``csv`` with a header, ``json`` lines or
     ``parquet``), read with the declared extract schema."""
-    reader = spark.read.schema(ACCOUNT_EXTRACTS)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", "\"")
+    reader = spark.read.schema(ACCOUNT_EXTRACTS).options(**export_options(fmt))
     return reader.format(fmt).load(path).select(*EXTRACT_COLUMNS)
 
 
 def check_extracts(extracts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Adds ``failed_check``: NULL for an accepted row, else the first failed check.
-
-    The run list has one row per run and grows with time, not with data volume, so it is joined as
-    a broadcast."""
-    run_info = F.broadcast(runs.select("run_id", F.col("source").alias("_run_source"),
-                                       F.col("status").alias("_run_status")))
+    """Adds ``failed_check``: NULL for an accepted row, else the first failed check."""
+    run_info = runs.select("run_id", F.col("source").alias("_run_source"),
+                           F.col("status").alias("_run_status"))
     rows = extracts.join(run_info, "run_id", "left")
     check = F.lit(None).cast("string")
     for column in reversed(REQUIRED):
@@ -62,10 +62,22 @@ def ingest_account_extracts(extracts: DataFrame, runs: DataFrame, raw_path: str,
      .partitionBy("source", "run_id").parquet(raw_path))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(quarantine_path))
+    _empty_partitions(checked, runs, accepted, raw_path, ["source", "run_id"])
+    _empty_partitions(checked, runs, rejected, quarantine_path, ["run_id"])
     checked.unpersist()
     return read_raw_extracts(extracts.sparkSession, raw_path)
 
 
+def _empty_partitions(checked: DataFrame, runs: DataFrame, written: DataFrame, path: str,
+                      keys: list[str]) -> None:
+    """Replaces what an earlier load of the loaded runs left where this one wrote no rows."""
+    loaded = runs.join(checked.select("run_id").distinct(), "run_id", "left_semi").select(keys)
+    nothing = written.drop(*keys).limit(0)
+    for row in loaded.join(written.select(keys).distinct(), keys, "left_anti").distinct().collect():
+        folder = "/".join(f"{key}={row[key]}" for key in keys)
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_raw_extracts(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw table; ``source`` and ``run_id`` come back from the partition folders."""
     return spark.read.parquet(raw_path).select(

@@ -8,27 +8,28 @@ from the checkpoint) replaces its own output instead of adding a copy: rows land
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grantlens.sources.extracts import EXTRACT_COLUMNS, check_extracts
+from grantlens.sources.extracts import EXTRACT_COLUMNS, check_extracts, export_options
 from grantlens.sources.schemas import ACCOUNT_EXTRACTS
 
 
-def start_extract_ingest(spark: SparkSession, landing_path: str, fmt: str, runs: DataFrame,
+def start_extract_ingest(spark: SparkSession, landing_path: str, fmt: str, read_runs: Callable[[], DataFrame],
                          raw_path: str, quarantine_path: str, checkpoint_path: str,
                          files_per_batch: int = 1, available_now: bool = False) -> StreamingQuery:
-    """Start the stream. ``available_now`` processes what has landed and stops (for scheduled
+    """Start the stream. ``read_runs`` reads the run list anew for every micro-batch, so runs that
+    are registered later are known. ``available_now`` processes what has landed and stops (for scheduled
     catch-up runs); otherwise it keeps polling the landing folder."""
-    reader = spark.readStream.schema(ACCOUNT_EXTRACTS).option("maxFilesPerTrigger", files_per_batch)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
+    reader = (spark.readStream.schema(ACCOUNT_EXTRACTS).options(**export_options(fmt))
+              .option("maxFilesPerTrigger", files_per_batch))
     stream = reader.format(fmt).load(landing_path).select(*EXTRACT_COLUMNS)
-    run_list = runs.select("run_id", "source", "status")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = check_extracts(batch, run_list).withColumn("batch", F.lit(batch_id))
+        checked = check_extracts(batch, read_runs()).withColumn("batch", F.lit(batch_id))
         (checked.where(F.col("failed_check").isNull()).drop("failed_check")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(raw_path))
