@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from grantlens.llm import byte_bpe, jobs, mixing, quality
 from grantlens.llm.chunk_dedup import without_repeated_passages
+from grantlens.llm.grouping import possibly_among, stored
 from grantlens.llm.jaccard_join import similar_documents
 from grantlens.session import work_dir
 
@@ -24,9 +25,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of every group of documents that share most five-word shingles, the one with the smallest id."""
-    others = (similar_documents(docs, percent=80, width=5).where("component_id != doc_id")
-              .select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(others, docs["doc_id"] == others["dropped_id"], "left_anti")
+    others = stored(similar_documents(docs, percent=80, width=5).where("component_id != doc_id")
+                    .select(F.col("doc_id").alias("dropped_id")).distinct())
+    maybe_dropped = possibly_among(others)(F.col("doc_id"))
+    return docs.where(~maybe_dropped).union(
+        docs.where(maybe_dropped).join(others, F.col("doc_id") == F.col("dropped_id"), "left_anti"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
