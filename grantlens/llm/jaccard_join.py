@@ -17,6 +17,8 @@ the links of a spanning forest leave the task, never all pairs of a group.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -150,16 +152,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     members = met.union(met.select("leader", "leader").distinct())
 
     first_docs = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    @F.arrow_udf("binary")
+    def packed(column: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress((t.as_py() or "").encode(), 3) for t in column], pa.binary())
+
     wanted = stored(first_docs.join(members.select("set_id").distinct(), "set_id"))
     is_wanted = possibly_among(wanted.select("first_id"))
     texts = (docs.where(is_wanted(F.col("doc_id"))).join(wanted, F.col("doc_id") == F.col("first_id"))
-             .select("set_id", "first_id", "text"))
+             .select("set_id", "first_id", packed("text").alias("packed")))
 
     def compare(batches):
         for group in streamed_groups(batches, ["leader", "block_a", "block_b"]):
             group = group.combine_chunks()
-            found = [s >> np.uint64(8) for s in shingle_sets(
-                pa.concat_arrays(group["text"].chunks), width)]
+            texts = pa.array([zlib.decompress(t).decode() for t in group["packed"].to_pylist()], pa.large_string())
+            found = [s >> np.uint64(8) for s in shingle_sets(texts, width)]
             own = [i for i, (s, x) in enumerate(zip(found, group["set_id"].to_pylist()))
                    if len(s) and int(_identity(s)) == x]
             if len(own) < 2:
