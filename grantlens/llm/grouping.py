@@ -24,17 +24,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def meetings(members: DataFrame, keys: list[str], member: str, at_once: int) -> DataFrame:
+def meetings(members: DataFrame, keys: list[str], member: str, at_once: int,
+             weight: Column | None = None) -> DataFrame:
     """``members`` with ``block_a`` <= ``block_b``, one row for every task that a member goes to.
 
-    A group of at most ``at_once`` rows is one block. A larger one is dealt into several blocks by
+    A group of at most ``at_once`` rows, or of so much ``weight`` in all, is one block. A larger one is dealt into several blocks by
     the hash of ``member``, and every two of its blocks meet in one task of their own; ``block``
     is the row's own. Two members of one block meet in several tasks, of which one has
     ``block_a = block_b``. ``in_tasks`` then brings the rows of each task together; wide columns are best
     joined in between.
     """
-    large = (members.groupBy(*keys).count().where(F.col("count") > at_once)
-             .select(*keys, F.ceil(F.col("count") * 2 / at_once).cast("int").alias("blocks")))
+    total = F.sum(F.lit(1) if weight is None else weight).alias("total")
+    enough = F.least(F.ceil(F.col("total") * 2 / at_once), F.col("members")).cast("int")
+    large = (members.groupBy(*keys).agg(total, F.count("*").alias("members")).where(F.col("total") > at_once)
+             .select(*keys, enough.alias("blocks")))
     blocks = F.coalesce(F.col("blocks"), F.lit(1))
     return (members.join(large, keys, "left")
             .withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))

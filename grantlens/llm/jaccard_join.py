@@ -11,13 +11,17 @@ With ``s`` shingles and threshold ``t``, ``a`` missing and ``b`` added ones sati
 ``2a + b <= 2 (1 - t) s``. A prefix with ``r`` rare and ``f`` frequent shingles therefore shares a
 signature with every partner as soon as ``2r + (f - 1)`` exceeds that bound. No pair is lost.
 
-Documents that share a signature then meet in a task, which compares their whole shingle sets. Only
-the links of a spanning forest leave the task, never all pairs of a group.
+Sets that share a signature first meet as outlines of fixed size. Every shingle flips one bit of its
+set's outline, so two outlines differ in no more bits than the sets differ in shingles: what differs in
+too many bits cannot reach the threshold. The pairs left join the sets to groups, and every text goes
+to its one group, whose whole shingle sets are compared. Only the links of a spanning forest leave a
+task, never all pairs of a group.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +43,12 @@ from grantlens.llm.word_counts import word_counts
 WORD_COUNTERS = 1 << 21
 #: Shingles whose rarest word occurs at most so often are indexed alone.
 RARE_WORD_COUNT = 64
-#: Sets that one task compares with each other.
-SETS_AT_ONCE = 2000
+#: Bits of a set's outline, a multiple of 64.
+OUTLINE_BITS = 1024
+#: Outlines that one task compares with each other.
+OUTLINES_AT_ONCE = 4000
+#: Shingles of the sets that one task compares with each other; a single larger set is still compared.
+SHINGLES_AT_ONCE = 1_000_000
 
 
 def word_levels(docs: DataFrame) -> np.ndarray:
@@ -80,6 +88,37 @@ def prefix_signatures(ordered: np.ndarray, percent: int, first_frequent: np.uint
     return np.concatenate([ordered[:rare], sequence_hashes(frequent, 2)])
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """``OUTLINE_BITS`` bits, each set if an odd number of the shingles falls on it."""
+    places = (shingles % np.uint64(OUTLINE_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=OUTLINE_BITS) & 1).astype(bool)).tobytes()
+
+
+def spanning_forest(count: int, near: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all of ``count`` positions connected by ``near``, which lists those near one."""
+    label, forest = np.arange(count), []
+    for i in range(count):
+        found = near(i)
+        found = found[label[found] != label[i]]
+        if len(found):
+            joined, firsts = np.unique(label[found], return_index=True)
+            forest += [(i, int(found[k])) for k in firsts]
+            label[np.isin(label, joined)] = label[i]
+            if (label == label[0]).all():
+                break
+    return forest
+
+
+def possible_forest(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect at least the sets connected by the threshold, from their outlines alone."""
+    def near(i: int) -> np.ndarray:
+        differing = np.bitwise_count(outlines ^ outlines[i]).sum(axis=1, dtype=np.int64)
+        differing = np.maximum(differing, np.abs(sizes - sizes[i]))
+        return np.flatnonzero((100 + percent) * differing <= (100 - percent) * (sizes + sizes[i]))
+
+    return spanning_forest(len(sizes), near)
+
+
 def linked_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links (position, position) that connect all sets connected by the threshold."""
     sizes = np.array([len(s) for s in sets])
@@ -90,28 +129,20 @@ def linked_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     order = np.argsort(tokens, kind="stable")
     tokens, holders = tokens[order], owners[order]
     starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    run = np.empty(len(tokens), np.int64)
-    run[order] = np.repeat(np.arange(len(starts)), np.diff([*starts, len(tokens)]))
     lengths = np.diff([*starts, len(tokens)])
+    run = np.empty(len(tokens), np.int64)
+    run[order] = np.repeat(np.arange(len(starts)), lengths)
     ends = np.cumsum(sizes)
-    label, forest = np.arange(len(sets)), []
-    for i in range(len(sets)):
+
+    def near(i: int) -> np.ndarray:
         runs = run[ends[i] - sizes[i]:ends[i]]
         runs = runs[lengths[runs] > 1]
-        if not len(runs):
-            continue
         n = lengths[runs]
-        at = np.repeat(starts[runs] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+        at = np.repeat(starts[runs] - np.cumsum(n) + n, n) + np.arange(n.sum())
         both = np.bincount(holders[at], minlength=len(sets))
-        near = np.flatnonzero((both > 0) & (100 * both >= percent * (sizes + sizes[i] - both)))
-        near = near[label[near] != label[i]]
-        if len(near):
-            joined, firsts = np.unique(label[near], return_index=True)
-            forest += [(i, int(near[k])) for k in firsts]
-            label[np.isin(label, joined)] = label[i]
-            if (label == label[0]).all():
-                break
-    return forest
+        return np.flatnonzero((both > 0) & (100 * both >= percent * (sizes + sizes[i] - both)))
+
+    return spanning_forest(len(sets), near)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -131,39 +162,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
 
     def index(batches):
         for batch in batches:
-            ids, sizes, signatures = [], [], []
+            ids, sizes, outlines, signatures = [], [], [], []
             for ordered in ordered_sets(batch["text"], width, levels.value):
                 ids.append(int(_identity(ordered & np.uint64(2**56 - 1))) if len(ordered) else None)
                 sizes.append(len(ordered))
+                outlines.append(outline(ordered))
                 signatures.append(prefix_signatures(ordered, percent, first_frequent).view(np.int64))
             ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "set_id": pa.array(ids, pa.int64()),
-                "n_shingles": pa.array(sizes, pa.int64()),
+                "n_shingles": pa.array(sizes, pa.int64()), "outline": pa.array(outlines, pa.binary()),
                 "signatures": pa.ListArray.from_arrays(
                     pa.array(ends), pa.array(np.concatenate([*signatures, np.empty(0, np.int64)])))})
 
     sets = stored(docs.mapInArrow(
-        index, "doc_id long, set_id long, n_shingles long, signatures array<long>"))
-    postings = sets.select("set_id", F.explode("signatures").alias("signature"))
-    leaders = postings.groupBy("signature").agg(F.min("set_id").alias("leader"))
-    met = postings.join(leaders, "signature").where("set_id != leader").select("leader", "set_id")
-    met = stored(met.distinct())
-    members = met.union(met.select("leader", "leader").distinct())
+        index, "doc_id long, set_id long, n_shingles long, outline binary, signatures array<long>"))
+    first_docs = sets.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
+    wanted = stored(first_docs.join(_possible_groups(sets, percent), "set_id"))
+    is_wanted = possibly_among(wanted.select("first_id"))
 
-    first_docs = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
         return pa.array([zlib.compress((t.as_py() or "").encode(), 3) for t in column], pa.binary())
 
-    wanted = stored(first_docs.join(members.select("set_id").distinct(), "set_id"))
-    is_wanted = possibly_among(wanted.select("first_id"))
-    texts = (docs.where(is_wanted(F.col("doc_id"))).join(wanted, F.col("doc_id") == F.col("first_id"))
-             .select("set_id", "first_id", packed("text").alias("packed")))
-
     def compare(batches):
-        for group in streamed_groups(batches, ["leader", "block_a", "block_b"]):
-            group = group.combine_chunks()
+        for group in streamed_groups(batches, ["possible_group", "block_a", "block_b"]):
             texts = pa.array([zlib.decompress(t).decode() for t in group["packed"].to_pylist()], pa.large_string())
             found = [s >> np.uint64(8) for s in shingle_sets(texts, width)]
             own = [i for i, (s, x) in enumerate(zip(found, group["set_id"].to_pylist()))
@@ -176,15 +200,43 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                 "a": pa.array([ids[i] for i, _ in links], pa.int64()),
                 "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    dealt = meetings(members, ["leader"], "set_id", SETS_AT_ONCE).join(texts, "set_id")
-    links = in_tasks(dealt, ["leader"]).mapInArrow(compare, "a long, b long")
+    texts = docs.where(is_wanted(F.col("doc_id"))).select(F.col("doc_id").alias("first_id"), packed("text").alias("packed"))
+    dealt = meetings(wanted, ["possible_group"], "set_id", SHINGLES_AT_ONCE, F.col("n_shingles"))
+    links = in_tasks(dealt.join(texts, "first_id"), ["possible_group"]).mapInArrow(compare, "a long, b long")
     components = connected_components(links)
     named = (first_docs.join(components, F.col("first_id") == F.col("node"), "left")
              .select("set_id", F.coalesce("component", "first_id").alias("of_set")))
-    return (sets.drop("signatures").join(named, "set_id", "left")
+    return (sets.select("doc_id", "set_id", "n_shingles").join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("of_set", "doc_id").alias("component_id")))
 
 
+def _possible_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``possible_group`` of the sets that share a signature with one of a similar outline."""
+    postings = sets.select("set_id", F.explode("signatures").alias("signature"))
+    shared = stored(postings.groupBy("signature").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
+                    .where("leader != last").drop("last"))
+    is_shared = possibly_among(shared.select("signature"))
+    met = stored(postings.where(is_shared(F.col("signature"))).join(shared, "signature")
+                 .where("set_id != leader").select("leader", "set_id").distinct())
+    members = met.union(met.select("leader", "leader").distinct())
+    outlines = sets.where("set_id is not null").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("outline").alias("outline"))
+
+    def compare(batches):
+        for group in streamed_groups(batches, ["leader", "block_a", "block_b"]):
+            ids = group["set_id"].to_numpy()
+            bits = np.frombuffer(b"".join(group["outline"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            links = possible_forest(bits, group["n_shingles"].to_numpy(), percent)
+            yield pa.RecordBatch.from_pydict({
+                "a": pa.array([ids[i] for i, _ in links], pa.int64()),
+                "b": pa.array([ids[j] for _, j in links], pa.int64())})
+
+    dealt = meetings(members, ["leader"], "set_id", OUTLINES_AT_ONCE).join(outlines, "set_id")
+    links = in_tasks(dealt, ["leader"]).mapInArrow(compare, "a long, b long")
+    return connected_components(links).select(
+        F.col("node").alias("set_id"), F.col("component").alias("possible_group"))
+
+
 def _identity(shingles: np.ndarray) -> np.int64:
     """One number for a set, whatever the order of its members."""
     return np.array(mixed(shingles).sum(dtype=np.uint64)).view(np.int64)[()]
