@@ -53,8 +53,10 @@ def in_tasks(dealt: DataFrame, keys: list[str]) -> DataFrame:
     return dealt.repartition(*cells).sortWithinPartitions(*cells)
 
 
-def possibly_among(ids: DataFrame, most_bits: int = 1 << 28) -> Callable[[Column], Column]:
-    """A test that holds for every id in the one column of ``ids`` and for few others.
+def id_bitmap(ids: DataFrame, most_bits: int = 1 << 28) -> tuple[
+        Callable[[Column], Column], Callable[[pa.Array], np.ndarray]]:
+    """A hash of ids, and a test of such hashes that holds for every id in the one column of ``ids`` and
+    for few others.
 
     Filtering a wide table with it before a join keeps rows without a partner out of the shuffle. The test
     is a bitmap of hashes with 16 to 32 bits an id, but at most ``most_bits`` (32 MB), which bounds what is
@@ -73,12 +75,22 @@ def possibly_among(ids: DataFrame, most_bits: int = 1 << 28) -> Callable[[Column
         table[row["slot"] - 1] = np.frombuffer(row["bits"], np.uint8)
     held = ids.sparkSession.sparkContext.broadcast(table.ravel())
 
-    @F.arrow_udf("boolean")
-    def among(places: pa.Array) -> pa.Array:
+    def among(places: pa.Array) -> np.ndarray:
         at = places.to_numpy()
-        return pa.array((held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+        return (held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+    return place, among
+
+
+def possibly_among(ids: DataFrame) -> Callable[[Column], Column]:
+    """The test of ``id_bitmap`` as a condition on a column of ids."""
+    place, among = id_bitmap(ids)
+
+    @F.arrow_udf("boolean")
+    def tested(places: pa.Array) -> pa.Array:
+        return pa.array(among(places))
 
-    return lambda column: among(place(column))
+    return lambda column: tested(place(column))
 
 
 def streamed_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

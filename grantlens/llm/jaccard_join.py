@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from grantlens.llm.grouping import (
     connected_components,
+    id_bitmap,
     in_tasks,
     meetings,
     possibly_among,
@@ -180,11 +181,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     first_docs = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
     wanted = stored(first_docs.join(_possible_groups(sets, percent), "set_id"))
-    is_wanted = possibly_among(wanted.select("first_id"))
+    place, is_wanted = id_bitmap(wanted.select("first_id"))
 
-    @F.arrow_udf("binary")
-    def packed(column: pa.Array) -> pa.Array:
-        return pa.array([zlib.compress((t.as_py() or "").encode(), 3) for t in column], pa.binary())
+    def pack(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(is_wanted(batch["place"])))
+            yield pa.RecordBatch.from_pydict({
+                "first_id": batch["doc_id"],
+                "packed": pa.array([zlib.compress((t.as_py() or "").encode(), 3) for t in batch["text"]], pa.binary())})
 
     def compare(batches):
         for group in streamed_groups(batches, ["possible_group", "block_a", "block_b"]):
@@ -200,7 +204,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                 "a": pa.array([ids[i] for i, _ in links], pa.int64()),
                 "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    texts = docs.where(is_wanted(F.col("doc_id"))).select(F.col("doc_id").alias("first_id"), packed("text").alias("packed"))
+    texts = docs.withColumn("place", place(F.col("doc_id"))).mapInArrow(pack, "first_id long, packed binary")
     dealt = meetings(wanted, ["possible_group"], "set_id", SHINGLES_AT_ONCE, F.col("n_shingles"))
     links = in_tasks(dealt.join(texts, "first_id"), ["possible_group"]).mapInArrow(compare, "a long, b long")
     components = connected_components(links)
