@@ -45,7 +45,7 @@ WORD_COUNTERS = 1 << 21
 #: Shingles whose rarest word occurs at most so often are indexed alone.
 RARE_WORD_COUNT = 64
 #: Bits of a set's outline, a multiple of 64.
-OUTLINE_BITS = 1024
+OUTLINE_BITS = 4096
 #: Outlines that one task compares with each other.
 OUTLINES_AT_ONCE = 4000
 #: Shingles of the sets that one task compares with each other; a single larger set is still compared.
