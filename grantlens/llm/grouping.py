@@ -53,7 +53,7 @@ def in_tasks(dealt: DataFrame, keys: list[str]) -> DataFrame:
     return dealt.repartition(*cells).sortWithinPartitions(*cells)
 
 
-def id_bitmap(ids: DataFrame, most_bits: int = 1 << 28) -> tuple[
+def id_bitmap(ids: DataFrame, most_bits: int = 1 << 28, spread: Callable[[Column], Column] = F.xxhash64) -> tuple[
         Callable[[Column], Column], Callable[[pa.Array], np.ndarray]]:
     """A hash of ids, and a test of such hashes that holds for every id in the one column of ``ids`` and
     for few others.
@@ -61,11 +61,13 @@ def id_bitmap(ids: DataFrame, most_bits: int = 1 << 28) -> tuple[
     Filtering a wide table with it before a join keeps rows without a partner out of the shuffle. The test
     is a bitmap of hashes with 16 to 32 bits an id, but at most ``most_bits`` (32 MB), which bounds what is
     broadcast; with very many ids it lets more rows pass, and the join that follows still decides.
+    Ids that are digests need no other hash: ``spread`` can leave them as they are, and the test then takes
+    the digests themselves.
     """
     bits = 1 << min(most_bits.bit_length() - 1, max(15, (16 * ids.count()).bit_length()))
 
     def place(column: Column) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(bits))
+        return F.pmod(spread(column), F.lit(bits))
 
     places = ids.select((place(F.col(ids.columns[0])) + 1).alias("place"))  # bitmaps count from 1
     maps = places.groupBy(F.bitmap_bucket_number("place").alias("slot")).agg(
@@ -76,7 +78,7 @@ def id_bitmap(ids: DataFrame, most_bits: int = 1 << 28) -> tuple[
     held = ids.sparkSession.sparkContext.broadcast(table.ravel())
 
     def among(places: pa.Array) -> np.ndarray:
-        at = places.to_numpy()
+        at = places.to_numpy() & (bits - 1)
         return (held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
     return place, among

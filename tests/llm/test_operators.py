@@ -94,6 +94,25 @@ def test_repeated_passages_stay_in_one_document(spark):
         assert by_id[i]["text"] == text
 
 
+def test_phrases_of_several_documents_are_no_passage(spark):
+    chance = random.Random(14)
+    phrases = [words(chance, 12, 10**6) for _ in range(20)]
+    sources = [f"{words(chance, 60, 10**6)} {p} {words(chance, 60, 10**6)}" for p in phrases]
+    texts = [*sources, " ".join(phrases)]
+    rows = without_repeated_passages(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == dict(enumerate(texts))
+
+
+def test_passages_are_cut_from_fifty_words_on(spark):
+    chance = random.Random(15)
+    texts, lengths = [], [chance.choice([48, 49, 50, 51, 70]) for _ in range(300)]
+    for n in lengths:
+        passage = " ".join(chance.choice("abcdefgh") for _ in range(n)) if n % 2 else words(chance, n, 10**6)
+        texts += [f"{words(chance, 30, 10**6)} {passage} {words(chance, 30, 10**6)}" for _ in range(2)]
+    removed = {r["doc_id"]: r["removed_words"] for r in without_repeated_passages(documents(spark, texts)).collect()}
+    assert removed == {2 * i + k: n if k and n >= 50 else 0 for i, n in enumerate(lengths) for k in (0, 1)}
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     chance = random.Random(5)
     docs = documents(spark, [words(chance, chance.randrange(1, 60)) for _ in range(600)] + [None, ""])
