@@ -1,12 +1,14 @@
 """Masked pseudo-likelihood of documents under a small bidirectional window network.
 
 Every word is predicted from the two words before and the two after it. The network predicts the word's
-class; the most frequent words have classes of their own, the others share classes by hash. Within its
-class a word has its share of the class's occurrences in the corpus. The sum of the logarithms of these
-conditional probabilities scores a document: odd word sequences and rare words score low.
+class; the number of classes grows with the number of distinct words. Frequent words have classes of their
+own, the others share classes by hash. Within its class a word has its share of the class's occurrences in
+the corpus. The sum of the logarithms of these conditional probabilities scores a document: odd word
+sequences and rare words score low.
 
-Word counts come from all texts. Training, too, uses all texts: each task trains a copy of the network on
-every sixteenth position of its documents, and the copies are averaged, weighted by positions.
+Word counts are exact and come from all texts. Tasks hold the counts of frequent words; those of the others
+are joined to the texts. A class is predicted in two steps, its row in a square table and its place
+in the row, so the work for a word grows with the root of the number of classes. Every position trains.
 """
 
 from __future__ import annotations
@@ -14,117 +16,215 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantlens.llm.features import softmax
-from grantlens.llm.grouping import summed_arrays
-from grantlens.llm.shingles import mixed, text_blocks, word_hashes
-from grantlens.llm.word_counts import word_counts
-
-COUNTERS = 1 << 18
-#: Word classes; class 0 stands for a place outside the text.
-CLASSES = 128
-#: Classes of single frequent words.
-FREQUENT = 95
+from grantlens.llm.grouping import stored, streamed_groups, summed_arrays
+from grantlens.llm.shingles import text_blocks, word_hashes
+
 OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 24
-#: One position in so many trains the network.
-TRAINED_SHARE = 16
-SHAPES = ((len(OFFSETS), CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+#: Words that train one copy of the network. A smaller corpus is gone through repeatedly, but not so often that
+#: the network learns its odd texts by heart.
+SHARD_WORDS = 1 << 21
+MOST_PASSES = 4
+BATCH = 512
 WORDS_AT_ONCE = 1 << 14
+#: Logarithms are added up as whole multiples of this, so that their order does not matter.
+LOG_UNIT = 2.0 ** -24
+
+
+class Vocabulary:
+    """Classes of words, and the counts of those that are frequent.
+
+    Class 0 stands for a place outside the text, then come the words with classes of their own and at last
+    ``shared`` classes for the others.
+    """
 
+    def __init__(self, words: np.ndarray, counts: np.ndarray, own: int, totals: np.ndarray):
+        order = np.lexsort((words, -counts))
+        classes = np.zeros(len(words), np.int64)
+        classes[order[:own]] = np.arange(1, min(own, len(words)) + 1)
+        self.own, self.shared = min(own, len(words)), len(totals)
+        at = np.argsort(words)
+        self.words, self.classes, self.counts = words[at], classes[at], counts[at]
+        shared = self.classes == 0
+        self.classes[shared] = self.shared_class(self.words[shared])
+        in_own = self.classes <= self.own
+        per_class = np.zeros(1 + self.own + self.shared)
+        per_class[self.classes[in_own]] = self.counts[in_own]
+        per_class[1 + self.own:] = totals
+        np.subtract.at(per_class, self.shared_class(self.words[in_own]), self.counts[in_own])
+        self.width = int(np.ceil(np.sqrt(len(per_class))))
+        self.per_class = np.zeros(self.width ** 2)
+        self.per_class[:len(per_class)] = per_class
 
-def vocabulary_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every counter's words and the logarithm of their share within the class."""
-    rest = CLASSES - FREQUENT - 1
-    by_hash = mixed(np.arange(len(counts), dtype=np.uint64)) % np.uint64(rest)
-    classes = FREQUENT + 1 + by_hash.astype(np.int64)
-    classes[np.argsort(-counts, kind="stable")[:FREQUENT]] = np.arange(1, FREQUENT + 1)
-    totals = np.bincount(classes, counts + 1, CLASSES)
-    return classes, np.log((counts + 1) / totals[classes]).astype(np.float32)
+    def shared_class(self, words: np.ndarray) -> np.ndarray:
+        return 1 + self.own + words % self.shared
+
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of every word, and its count or 0 where only the table of all words has it."""
+        words = words.view(np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        held = self.words[at] == words
+        return np.where(held, self.classes[at], self.shared_class(words)), np.where(held, self.counts[at], 0)
+
+
+def counted_words(docs: DataFrame) -> DataFrame:
+    """(``word``, ``n``): the hash of every distinct word and how often it occurs."""
+    def count(batches):
+        for batch in batches:
+            found = [word_hashes(data, bounds)[1] for _, data, bounds in text_blocks(batch["text"])]
+            words, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n)})
 
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def initial_network() -> list[np.ndarray]:
-    chance = np.random.default_rng(11)
-    return [chance.normal(0, 0.1 if len(s) > 1 else 0.0, s).astype(np.float32) for s in SHAPES]
 
+def vocabulary_of(counts: DataFrame) -> Vocabulary | None:
+    """Classes for twice the root of the distinct words, and counts for 32 times the root, or more."""
+    sizes = sorted(((r["n"], r["words"]) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()),
+                   reverse=True)
+    distinct = sum(words for _, words in sizes)
+    if not distinct:
+        return None
+    own, held = max(2048, int(2 * distinct ** 0.5)), max(1 << 16, int(32 * distinct ** 0.5))
+    reached = np.cumsum([words for _, words in sizes])
+    least = sizes[max(0, int(np.searchsorted(reached, held, "right")) - 1)][0]
+    frequent = counts.where(F.col("n") >= least).toArrow()
+    shared = own // 16
+    totals = np.zeros(shared)
+    for row in counts.groupBy(F.pmod("word", F.lit(shared)).alias("c")).agg(F.sum("n").alias("n")).collect():
+        totals[row["c"]] = row["n"]
+    return Vocabulary(frequent["word"].to_numpy(), frequent["n"].to_numpy(), own, totals)
 
-def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The classes around every word (offsets x words), 0 beyond the ends of its text."""
+
+def initial_network(vocabulary: Vocabulary) -> list[np.ndarray]:
+    """Weights of the words around, of the rows, of the places, and the sign of each unit in each row."""
+    chance, width = np.random.default_rng(11), vocabulary.width
+    shapes = ((len(OFFSETS) * width ** 2, HIDDEN), (HIDDEN, width), (HIDDEN, width))
+    return [*(chance.normal(0, 0.1, s).astype(np.float32) for s in shapes),
+            chance.choice([-1, 1], (width, HIDDEN)).astype(np.float32)]
+
+
+def usual_scores(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of how often each row, and each place of a row, occurs without regard to context."""
+    table = vocabulary.per_class.reshape(vocabulary.width, -1) + 1e-3
+    return np.log(table.sum(axis=1)).astype(np.float32), np.log(table).astype(np.float32)
+
+
+def contexts(classes: np.ndarray, first: np.ndarray, n_classes: int) -> np.ndarray:
+    """The input rows for the classes around every word (words x offsets), class 0 beyond the text's ends."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    around = np.zeros((len(OFFSETS), len(classes)), np.int64)
-    for row, k in zip(around, OFFSETS):
+    around = np.zeros((len(classes), len(OFFSETS)), np.int64)
+    for i, k in enumerate(OFFSETS):
         a, b = (slice(0, k), slice(-k, None)) if k < 0 else (slice(k, None), slice(0, -k))
-        row[b] = np.where(text[a] == text[b], classes[a], 0)
-    return around
+        around[b, i] = np.where(text[a] == text[b], classes[a], 0)
+    return around + np.arange(len(OFFSETS)) * n_classes
 
 
 def hidden_layer(network: list[np.ndarray], around: np.ndarray) -> np.ndarray:
-    inputs, bias = network[:2]
-    return np.tanh(sum(inputs[k][around[k]] for k in range(len(OFFSETS))) + bias)
+    return np.tanh(sum(network[0][around[:, k]] for k in range(len(OFFSETS))))
 
 
-def train_on(network: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray,
-             classes: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
+def train_on(network: list[np.ndarray], squares: list[np.ndarray], usual: tuple[np.ndarray, np.ndarray],
+             around: np.ndarray, classes: np.ndarray, rate: float = 0.1) -> None:
     """One pass of Adagrad over the given positions, in place."""
-    for at in range(0, len(classes), batch):
-        near, wanted = around[:, at:at + batch], classes[at:at + batch]
-        hidden = hidden_layer(network, near)
-        error = softmax(hidden @ network[2] + network[3])
-        error[np.arange(len(wanted)), wanted] -= 1
-        error /= len(wanted)
-        back = error @ network[2].T * (1 - hidden ** 2)
-        inputs = np.zeros_like(network[0])
-        for k in range(len(OFFSETS)):
-            np.add.at(inputs[k], near[k], back)
-        for w, s, g in zip(network, squares, (inputs, back.sum(0), hidden.T @ error, error.sum(0))):
-            s += g * g
-            w -= rate * g / (np.sqrt(s) + 1e-6)
-
-
-def trained_network(docs: DataFrame, class_of: np.ndarray, rounds: int = 2) -> list[np.ndarray]:
-    """The network after ``rounds`` rounds of training in all tasks and averaging."""
-    sizes = np.cumsum([int(np.prod(s)) for s in SHAPES])
-    network = initial_network()
-    for _ in range(rounds):
-        def train(batches, start=network):
-            own = [w.copy() for w in start]
-            squares = [np.zeros_like(w) for w in own]
-            positions = 0
-            for batch in batches:
-                for _, data, bounds in text_blocks(batch["text"]):
-                    _, words, first = word_hashes(data, bounds)
-                    if not len(words):
-                        continue
-                    classes = class_of[words % np.uint64(COUNTERS)]
-                    place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
-                    use = np.flatnonzero(mixed(words + place.astype(np.uint64)) % np.uint64(TRAINED_SHARE) == 0)
-                    train_on(own, squares, contexts(classes, first)[:, use], classes[use])
-                    positions += len(use)
-            values = np.concatenate([w.ravel() for w in own]).astype(np.float64) * positions
+    def update(k, gradient, rows=slice(None)):
+        squares[k][rows] += gradient * gradient
+        network[k][rows] -= rate * gradient / (np.sqrt(squares[k][rows]) + 1e-6)
+
+    def summed_rows(index, values):
+        order = np.argsort(index)
+        ordered = index[order]
+        begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        return np.add.reduceat(values[order], begins), ordered[begins]
+
+    for at in range(0, len(classes), BATCH):
+        near = around[at:at + BATCH]
+        row, place = np.divmod(classes[at:at + BATCH], len(usual[0]))
+        every = np.arange(len(row))
+        hidden, signs = hidden_layer(network, near), network[3][row]
+        signed = hidden * signs
+        row_error = softmax(hidden @ network[1] + usual[0])
+        place_error = softmax(signed @ network[2] + usual[1][row])
+        row_error[every, row] -= 1
+        place_error[every, place] -= 1
+        row_error /= len(row)
+        place_error /= len(row)
+        signed_back = place_error @ network[2].T
+        back = (row_error @ network[1].T + signed_back * signs) * (1 - hidden ** 2)
+        update(1, hidden.T @ row_error)
+        update(2, signed.T @ place_error)
+        update(3, *summed_rows(row, signed_back * hidden))
+        update(0, *summed_rows(near.ravel(), np.repeat(back, len(OFFSETS), axis=0)))
+
+
+def trained_network(docs: DataFrame, vocabulary, n_words: int) -> list[np.ndarray]:
+    """The network trained on all positions.
+
+    Documents are dealt to shards of equal size by a hash of their id and text. The first shard trains the
+    start; from there every shard trains a copy, and the copies are averaged, weighted by positions.
+    Shards and their order depend on the documents only, not on how the table is stored.
+    """
+    shards = max(1, round(n_words / SHARD_WORDS))
+    key = F.xxhash64("doc_id", "text")
+    dealt = docs.select("text", key.alias("key"), F.pmod(key, F.lit(shards)).alias("shard"))
+    network = initial_network(vocabulary.value)
+    sizes = np.cumsum([w.size for w in network])
+
+    def classes_of(batches):
+        for batch in batches:
+            found = []
+            for _, data, bounds in text_blocks(batch["text"]):
+                _, words, first = word_hashes(data, bounds)
+                classes = vocabulary.value.look_up(words)[0].astype(np.uint32)
+                found += [classes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_pydict({
-                "slot": pa.array([0, 1], pa.int32()),
-                "values": pa.array([values.tobytes(), np.array([float(positions)]).tobytes()], pa.binary())})
-
-        sums = summed_arrays(docs.select("text").mapInArrow(train, "slot int, values binary"), "float64")
-        if not sums or not sums[1][0]:
-            break
-        mean = (sums[0] / sums[1][0]).astype(np.float32)
-        network = [w.reshape(s) for w, s in zip(np.split(mean, sizes[:-1]), SHAPES)]
+                "shard": batch["shard"], "key": batch["key"], "classes": pa.array(found, pa.binary())})
+
+    for part in ([dealt.where("shard = 0")] if shards > 1 else []) + [dealt]:
+        def train(batches, start=network):
+            usual = usual_scores(vocabulary.value)
+            for shard in streamed_groups(batches, ["shard"]):
+                texts = [np.frombuffer(x.as_buffer(), np.uint32) for x in shard["classes"]]
+                classes = np.concatenate(texts).astype(np.int64)
+                if not len(classes):
+                    continue
+                around = contexts(classes, np.cumsum([0, *map(len, texts)]), vocabulary.value.width ** 2)
+                own = [w.copy() for w in start]
+                squares = [np.zeros_like(w) for w in own]
+                order = np.random.default_rng(12).permutation(len(classes))
+                for _ in range(min(MOST_PASSES, max(1, SHARD_WORDS // 2 // len(classes)))):
+                    train_on(own, squares, usual, around[order], classes[order])
+                values = np.concatenate([w.ravel() for w in own]).astype(np.float64) * len(classes)
+                yield pa.RecordBatch.from_pydict({
+                    "slot": pa.array([0, 1], pa.int32()),
+                    "values": pa.array([values.tobytes(), np.array([float(len(classes))]).tobytes()], pa.binary())})
+
+        sequences = part.mapInArrow(classes_of, "shard long, key long, classes binary")
+        sums = summed_arrays(sequences.repartition(shards, "shard").sortWithinPartitions("shard", "key")
+                             .mapInArrow(train, "slot int, values binary"), "float64")
+        if sums:
+            mean = (sums[0] / sums[1][0]).astype(np.float32)
+            network = [w.reshape(old.shape) for w, old in zip(np.split(mean, sizes[:-1]), network)]
     return network
 
 
-def word_log_likelihoods(words: np.ndarray, first: np.ndarray, class_of: np.ndarray,
-                         log_share: np.ndarray, network: list[np.ndarray]) -> np.ndarray:
-    """The logarithm of every word's probability given the words around it."""
-    counters = words % np.uint64(COUNTERS)
-    classes = class_of[counters]
-    around, found = contexts(classes, first), log_share[counters].astype(np.float64)
-    for at in range(0, len(words), WORDS_AT_ONCE):
-        part = slice(at, at + WORDS_AT_ONCE)
-        scores = hidden_layer(network, around[:, part]) @ network[2] + network[3]
-        own = scores[np.arange(len(scores)), classes[part]]
+def class_log_likelihoods(classes: np.ndarray, first: np.ndarray, usual: tuple[np.ndarray, np.ndarray],
+                          network: list[np.ndarray]) -> np.ndarray:
+    """The logarithm of the probability of every word's class given the words around it."""
+    def log_chance(scores, wanted):
         most = scores.max(axis=1)
-        found[part] += own - most - np.log(np.exp(scores - most[:, None]).sum(axis=1))
+        return scores[np.arange(len(scores)), wanted] - most - np.log(np.exp(scores - most[:, None]).sum(axis=1))
+
+    around, found = contexts(classes, first, len(usual[0]) ** 2), np.empty(len(classes))
+    for at in range(0, len(classes), WORDS_AT_ONCE):
+        part = slice(at, at + WORDS_AT_ONCE)
+        row, place = np.divmod(classes[part], len(usual[0]))
+        hidden = hidden_layer(network, around[part])
+        found[part] = log_chance(hidden @ network[1] + usual[0], row)
+        found[part] += log_chance((hidden * network[3][row]) @ network[2] + usual[1][row], place)
     return found
 
 
@@ -136,22 +236,49 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
-    class_of, log_share = vocabulary_of(word_counts(docs, COUNTERS))
-    model = context.broadcast((class_of, log_share, trained_network(docs, class_of)))
+    counts = stored(counted_words(docs))
+    found = vocabulary_of(counts)
+    if found is None:
+        return docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_likelihood"),
+                           F.lit(None).cast("double").alias("mean_log_likelihood"))
+    vocabulary = context.broadcast(found)
+    model = context.broadcast(trained_network(docs, vocabulary, counts.agg(F.sum("n")).first()[0]))
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+
+    def rare_words(batches):
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            for first_text, data, bounds in text_blocks(batch["text"]):
+                _, words, first = word_hashes(data, bounds)
+                rare = np.flatnonzero(vocabulary.value.look_up(words)[1] == 0)
+                text = np.searchsorted(first, rare, "right") - 1
+                yield pa.RecordBatch.from_pydict({
+                    "word": pa.array(words[rare].view(np.int64)), "key": pa.array(keys[first_text + text])})
 
     def score(batches):
+        usual = usual_scores(vocabulary.value)
+        log_totals = np.log(np.maximum(vocabulary.value.per_class, 1))
         for batch in batches:
-            sums, sizes = [np.empty(0)], [np.empty(0, np.int64)]
+            sums, sizes, rare = [np.empty(0)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for _, data, bounds in text_blocks(batch["text"]):
                 _, words, first = word_hashes(data, bounds)
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-                found = word_log_likelihoods(words, first, *model.value) if len(words) else np.empty(0)
-                sums.append(np.bincount(text, found, len(bounds) - 1))
+                classes, n = vocabulary.value.look_up(words)
+                chances = class_log_likelihoods(classes, first, usual, model.value)
+                chances += np.log(np.maximum(n, 1)) - log_totals[classes]
+                sums.append(np.bincount(text, chances, len(bounds) - 1))
                 sizes.append(np.diff(first))
-            total, n = np.concatenate(sums), np.concatenate(sizes)
+                rare.append(np.bincount(text[n == 0], minlength=len(bounds) - 1))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "n_words": pa.array(n), "log_likelihood": pa.array(total),
-                "mean_log_likelihood": pa.array(total / np.maximum(n, 1), mask=n == 0)})
+                "doc_id": batch["doc_id"], "key": batch["key"], "n_words": pa.array(np.concatenate(sizes)),
+                "known": pa.array(np.concatenate(sums)), "n_rare": pa.array(np.concatenate(rare))})
 
-    return docs.mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+    # Rows with one id and text share a key; the mean over all their rare words is that of each.
+    units = F.round(F.log("n") / LOG_UNIT).cast("long")
+    rare = (keyed.select("text", "key").mapInArrow(rare_words, "word long, key long").join(counts, "word")
+            .groupBy("key").agg((F.sum(units) / F.count("*") * LOG_UNIT).alias("mean_log_count")))
+    scores = keyed.mapInArrow(score, "doc_id long, key long, n_words long, known double, n_rare long")
+    total = F.col("known") + F.col("n_rare") * F.coalesce("mean_log_count", F.lit(0.0))
+    return scores.join(rare, "key", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))

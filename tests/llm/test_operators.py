@@ -223,6 +223,16 @@ def test_usual_word_order_is_likelier_than_shuffled_words(spark):
     assert rows[330]["n_words"] == 0 and rows[330]["mean_log_likelihood"] is None
 
 
+def test_word_order_counts_in_a_small_language(spark):
+    chance = random.Random(16)
+    large = [" ".join(f"w{(s + k) % 1500}" for k in range(70)) for s in (chance.randrange(1500) for _ in range(600))]
+    small = ["il gatto dorme sopra una sedia mentre fuori piove forte sui tetti rossi " * 5 for _ in range(20)]
+    shuffled = [" ".join(chance.sample(t.split(), len(t.split()))) for t in small[:5]]
+    rows = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_documents(
+        documents(spark, large + small + shuffled)).collect()}
+    assert min(rows[i] for i in range(600, 620)) > max(rows[i] for i in range(620, 625)) + 1
+
+
 def test_components_and_membership(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
