@@ -233,6 +233,14 @@ def test_word_order_counts_in_a_small_language(spark):
     assert min(rows[i] for i in range(600, 620)) > max(rows[i] for i in range(620, 625)) + 1
 
 
+def test_likelihoods_do_not_depend_on_partitions(spark):
+    chance = random.Random(17)
+    docs = documents(spark, [words(chance, 80, 300) for _ in range(200)])
+    one, many = ({r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_documents(d).collect()}
+                 for d in (docs.coalesce(1), docs.repartition(20)))
+    assert all(abs(one[i] - many[i]) < 1e-3 for i in one)
+
+
 def test_components_and_membership(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
