@@ -14,14 +14,13 @@ a join key until labels are attached, after aggregation).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.temporal import (
     clamp_to_yesterday,
-    days_in_range,
     distinct_instants,
     end_of_day,
     instants_in_force,
@@ -53,14 +52,17 @@ IDENTITY_ACCESS_AT_COLUMNS = [
     "via_account", "via_source", "access_granted_date"]
 
 
-def grants_at(wh: Warehouse, instants: Sequence[datetime],
-              exclude_source: str | None = None) -> DataFrame:
+def grants_at(wh: Warehouse, instants: Sequence[datetime], exclude_source: str | None = None,
+              accounts: DataFrame | None = None) -> DataFrame:
     """Distinct (as_of, account, entitlement) held at each instant, with the earliest start of the
-    grants in force then. Overlapping and repeated grant rows collapse here."""
+    grants in force then. Overlapping and repeated grant rows collapse here; grants of accounts that
+    are not among ``accounts`` are left out before that."""
     points = distinct_instants(instants)
     grants = wh.grant_history.where(valid_during(points[0], points[-1]))
     if exclude_source is not None:
         grants = grants.where(F.col("entitlement_source") != exclude_source)
+    if accounts is not None:
+        grants = grants.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
     if len(points) == 1:
         grants = grants.where(valid_at(ts(points[0]))).withColumn("as_of", ts(points[0]))
     else:
@@ -95,13 +97,14 @@ def access_at(wh: Warehouse, instants: Sequence[datetime], exclude_source: str |
     """Direct access of linked accounts whose owner is in force: one row per (as_of, identity,
     account, entitlement) with the account's source and username and the identity's labels.
 
-    ``who`` narrows the identities. Accounts meet their owners before the grants are joined, so the
-    large table is joined once, and only with the accounts that are wanted."""
+    ``who`` narrows the identities. Their accounts are found first, and only the grants of those
+    accounts are aggregated and joined."""
     people = identities_at(wh, instants)
     people = people if who is None else people.where(who)
     owned = accounts_at(wh, instants).withColumnRenamed("owner_id", "identity_id").join(
         people, ["as_of", "identity_id"])
-    return grants_at(wh, instants, exclude_source).join(owned, ["as_of", "account_id"])
+    grants = grants_at(wh, instants, exclude_source, None if who is None else owned)
+    return grants.join(owned, ["as_of", "account_id"])
 
 
 def with_entitlement_labels(df: DataFrame, wh: Warehouse, app_origin: bool = False) -> DataFrame:
@@ -147,7 +150,7 @@ def account_access_snapshot(wh: Warehouse, at: datetime, which: Column | None =
     accounts = accounts if which is None else accounts.where(which)
     owners = identities_at(wh, [at]).select(
         F.col("identity_id").alias("owner_id"), "identity_id", "display_name", "email")
-    rows = (grants_at(wh, [at])
+    rows = (grants_at(wh, [at], accounts=None if which is None else accounts)
             .join(accounts.join(owners, "owner_id", "left"), ["as_of", "account_id"])
             .select("account_id", F.col("via_account").alias("username"),
                     F.col("via_source").alias("source"), "account_status", "identity_id",
@@ -350,12 +353,9 @@ def common_entitlements(wh: Warehouse, emails: str, today: date,
     items = [part.strip(" ") for part in emails.split(",")]
     items = [part for part in items if part != ""]
     n = len(items)
-    at = end_of_day(today)
-    snap = identity_access_snapshot(wh, at)
     cols = ["app_name", "entitlement_name", "entitlement_type", "via_source"]
-    if n == 0:
-        return snap.limit(0).select(*cols[:3], F.col("via_source").alias("source"))
-    snap = snap.where(F.col("email").isin(items))
+    wanted = F.col("email").isin(items) if n else F.lit(False)
+    snap = with_entitlement_labels(identity_access_rows(wh, end_of_day(today), wanted), wh)
     if source is not None:
         snap = snap.where(F.col("via_source") == source)
     groups = (snap.groupBy(*cols).agg(F.count_distinct("email").alias("_holders"))
@@ -366,38 +366,6 @@ def common_entitlements(wh: Warehouse, emails: str, today: date,
                        ("app_name", "entitlement_name", "source")]))
 
 
-def daily_access_changes(wh: Warehouse, start_day: date, end_day: date) -> DataFrame:
-    """Per day, the access keys present at that day's end but not the previous day's (added) and
-    the reverse (removed); every day of the range appears, zeros included.
-
-    Each key's days are examined with ``lag``/``lead`` over a window partitioned by the key, which
-    includes the identity, so partitions stay small.
-    """
-    first = start_day - timedelta(days=1)
-    days = days_in_range(first, end_day)
-    keys = (access_at(wh, [end_of_day(d) for d in days])
-            .select(F.to_date("as_of").alias("d"), "identity_id", "entitlement_source",
-                    "entitlement_id").distinct())
-    w = Window.partitionBy("identity_id", "entitlement_source", "entitlement_id").orderBy("d")
-    marked = keys.select(
-        "d", F.lag("d").over(w).alias("_prev"), F.lead("d").over(w).alias("_next"))
-    first_lit = F.lit(first.isoformat()).cast("date")
-    end_lit = F.lit(end_day.isoformat()).cast("date")
-    added = (marked.where((F.col("d") > first_lit)
-                          & (F.col("_prev").isNull() | (F.col("_prev") != F.date_sub("d", 1))))
-             .groupBy(F.col("d").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("added")))
-    removed = (marked.where((F.col("d") < end_lit)
-                            & (F.col("_next").isNull() | (F.col("_next") != F.date_add("d", 1))))
-               .groupBy(F.date_add("d", 1).alias("snapshot_date"))
-               .agg(F.count(F.lit(1)).alias("removed")))
-    spine = wh.spark.range(1).select(
-        F.explode(F.sequence(F.lit(start_day.isoformat()).cast("date"), end_lit)).alias("snapshot_date"))
-    return (spine.join(added, "snapshot_date", "left").join(removed, "snapshot_date", "left")
-            .select("snapshot_date", F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-                    F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"))
-            .orderBy("snapshot_date"))
-
-
 def accounts_to_entitlements(wh: Warehouse, at: datetime) -> DataFrame:
     """Current identity-to-entitlement rows with the granting account's details, matched on
     (username, source), and the entitlement's catalog details, matched on (entitlement_id,
@@ -421,6 +389,6 @@ def triage_to_identity_access(wh: Warehouse, triage: DataFrame, at: datetime) ->
     """The access at ``at`` of every person on a triage list, matched on exact email as a
     semi-join, so the whole list is answered in one pass."""
     emails = triage.select("email").where(F.col("email").isNotNull()).distinct()
-    return (identity_access_snapshot(wh, at).join(emails, "email", "left_semi")
+    return (with_entitlement_labels(identity_access_rows(wh, at).join(emails, "email", "left_semi"), wh)
             .select("identity_id", "email", "entitlement_id", "app_name", "entitlement_name",
                     "entitlement_type", "via_account", "via_source", "access_granted_date"))

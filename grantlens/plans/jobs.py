@@ -18,7 +18,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.functions.temporal import end_of_day, start_of_day
-from grantlens.operators import access, catalog, directory, hierarchy, policy, quality, review
+from grantlens.operators import access, catalog, directory, hierarchy, periods, policy, quality, review
 from grantlens.sources.warehouse import Warehouse
 
 REPORT_DAY = date(2024, 6, 30)
@@ -275,7 +275,13 @@ def changed_identities(spark, tables_dir, start: date = CHANGES_START,
 
 def daily_access_changes(spark, tables_dir, start: date = DAILY_CHANGES_START,
                          end: date = REPORT_DAY) -> DataFrame:
-    return access.daily_access_changes(_wh(spark, tables_dir), start, end)
+    return periods.daily_access_changes(_wh(spark, tables_dir), start, end)
+
+
+def build_access_periods(spark, tables_dir, output_root: str | None = None) -> DataFrame:
+    """Stores the unbroken periods of all access for later lookups and returns them."""
+    path = f"{_output_root(spark, output_root, 'access-periods')}/access_periods"
+    return periods.store_access_periods(_wh(spark, tables_dir), path)
 
 
 # Policy coverage -----------------------------------------------------------------------------

@@ -253,7 +253,7 @@ SELECT identity_id, arg_max(display_name, change_type = 'ADDED') AS display_name
 FROM cmp GROUP BY identity_id"""
 
 
-def _daily(start: str = "2024-06-17", end: str = "2024-06-30") -> str:
+def _daily(start: str = "2024-06-17", end: str = "2024-06-30", without: str | None = "policy") -> str:
     return f"""
     days AS (SELECT CAST(d AS DATE) AS snapshot_date,
                     CAST(d AS TIMESTAMP) + INTERVAL '23:59:59' AS t
@@ -262,7 +262,7 @@ def _daily(start: str = "2024-06-17", end: str = "2024-06-30") -> str:
                   g.entitlement_id
            FROM grant_history g JOIN days ON g.valid_from <= days.t
                 AND (g.valid_to IS NULL OR days.t < g.valid_to)
-           WHERE g.entitlement_source <> 'policy'),
+           WHERE {'true' if without is None else f"g.entitlement_source <> '{without}'"}),
     da AS (SELECT * EXCLUDE (_rn) FROM (
              SELECT days.snapshot_date, a.account_id, a.identity_id, row_number() OVER (
                PARTITION BY days.snapshot_date, a.account_id ORDER BY a.valid_from DESC) AS _rn
@@ -509,3 +509,54 @@ ENTITLEMENT_CLOSURE_SQL = """WITH RECURSIVE
       WHERE w.dist < (SELECT n FROM bound))
 SELECT source, a AS ancestor_id, d AS descendant_id, CAST(min(dist) AS INTEGER) AS distance
 FROM walk GROUP BY ALL"""
+
+# Held or not is decided at every instant at which anything about an account, its owners or one of its
+# entitlements changes, and runs of held spans are joined up.
+BUILD_ACCESS_PERIODS_SQL = f"""WITH
+    pairs AS (SELECT DISTINCT account_id, entitlement_source, entitlement_id FROM grant_history),
+    owners AS (SELECT DISTINCT account_id, identity_id FROM account_history),
+    account_points AS (
+      SELECT account_id, unnest([valid_from, valid_to]) AS t FROM account_history
+      UNION SELECT o.account_id, unnest([i.valid_from, i.valid_to])
+      FROM owners o JOIN identity_history i USING (identity_id)),
+    points AS (
+      SELECT account_id, entitlement_source, entitlement_id, unnest([valid_from, valid_to]) AS t
+      FROM grant_history
+      UNION SELECT p.*, a.t FROM pairs p JOIN account_points a USING (account_id)),
+    spans AS (
+      SELECT *, lead(t) OVER (PARTITION BY account_id, entitlement_source, entitlement_id ORDER BY t) AS until
+      FROM points WHERE t IS NOT NULL),
+    owner_at AS (
+      SELECT p.account_id, p.t, arg_max(struct_pack(id := a.identity_id), a.valid_from).id AS identity_id
+      FROM (SELECT DISTINCT account_id, t FROM spans) p
+      JOIN account_history a ON a.account_id = p.account_id AND {_valid('p.t', 'a')} GROUP BY ALL),
+    held AS (
+      SELECT DISTINCT o.identity_id, s.entitlement_source AS source, s.entitlement_id, s.t, s.until
+      FROM spans s JOIN owner_at o USING (account_id, t)
+      WHERE EXISTS (SELECT 1 FROM grant_history g WHERE g.account_id = s.account_id
+                    AND g.entitlement_source = s.entitlement_source
+                    AND g.entitlement_id = s.entitlement_id AND {_valid('s.t', 'g')})
+        AND EXISTS (SELECT 1 FROM identity_history i WHERE i.identity_id = o.identity_id
+                    AND {_valid('s.t', 'i')})),
+    breaks AS (
+      SELECT *, t > max(coalesce(until, TIMESTAMP 'infinity')) OVER (
+        PARTITION BY identity_id, source, entitlement_id ORDER BY t
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS new_period FROM held),
+    numbered AS (
+      SELECT *, count(*) FILTER (new_period) OVER (
+        PARTITION BY identity_id, source, entitlement_id ORDER BY t) AS n FROM breaks)
+SELECT identity_id, source, entitlement_id, min(t) AS held_from,
+       nullif(max(coalesce(until, TIMESTAMP 'infinity')), TIMESTAMP 'infinity') AS held_to
+FROM numbered GROUP BY identity_id, source, entitlement_id, n"""
+
+DAILY_ACCESS_CHANGES_SQL = f"""WITH {_daily('2024-05-31', '2024-06-30', None)},
+    keys AS (SELECT DISTINCT snapshot_date AS d, identity_id, source, entitlement_id FROM actual)
+SELECT d AS snapshot_date, coalesce(added, 0) AS added, coalesce(removed, 0) AS removed
+FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2024-06-01', DATE '2024-07-01', INTERVAL 1 DAY))
+LEFT JOIN (SELECT k.d, count(*) AS added FROM keys k ANTI JOIN keys p
+           ON p.d = k.d - 1 AND p.identity_id = k.identity_id AND p.source = k.source
+              AND p.entitlement_id = k.entitlement_id GROUP BY k.d) USING (d)
+LEFT JOIN (SELECT k.d + 1 AS d, count(*) AS removed FROM keys k ANTI JOIN keys n
+           ON n.d = k.d + 1 AND n.identity_id = k.identity_id AND n.source = k.source
+              AND n.entitlement_id = k.entitlement_id GROUP BY k.d) USING (d)
+ORDER BY d"""

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from grantlens.functions.temporal import end_of_day, start_of_day
-from grantlens.operators import access, policy, quality, review
+from grantlens.operators import access, periods, policy, quality, review
 from grantlens.sources.warehouse import Warehouse
 
 from conftest import data_root
@@ -44,7 +44,7 @@ def test_daily_access_changes_match_snapshots(spark):
     wh = _wh(spark)
     first, last = date(2024, 6, 20), date(2024, 6, 30)
     got = {r.snapshot_date: (r.added, r.removed)
-           for r in access.daily_access_changes(wh, first, last).collect()}
+           for r in periods.daily_access_changes(wh, first, last).collect()}
     d, prev = first, _keys(access.access_at(wh, [end_of_day(first - timedelta(days=1))]))
     while d <= last:
         cur = _keys(access.access_at(wh, [end_of_day(d)]))
