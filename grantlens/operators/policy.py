@@ -67,16 +67,6 @@ def unapproved_entitlements_timeseries(unapproved: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("unapproved_entitlement_count")))
 
 
-def latest_day(unapproved: DataFrame) -> Column:
-    """The newest day that has unapproved rows, as a scalar subquery (a newer clean day does not
-    count)."""
-    return unapproved.agg(F.max("snapshot_date")).scalar()
-
-
-def on_latest_day(unapproved: DataFrame) -> DataFrame:
-    return unapproved.where(F.col("snapshot_date") == latest_day(unapproved))
-
-
 def affected_identities_latest(unapproved: DataFrame) -> DataFrame:
     """Distinct identities with unapproved access on the newest day that has any (0 if none).
 
@@ -110,10 +100,13 @@ def unapproved_by_source_latest(unapproved: DataFrame) -> DataFrame:
 def unapproved_identities_latest(unapproved: DataFrame, active: DataFrame) -> DataFrame:
     """The triage list: on the newest day with unapproved rows, people grouped by display name,
     email and department (falling back to the identity id, the id, and ``Unknown`` when the
-    identity is not active), with counts and the sorted, comma-joined sources involved."""
-    rows = on_latest_day(unapproved).join(
+    identity is not active), with counts and the sorted, comma-joined sources involved.
+
+    All days are grouped at once and the newest is picked from the small result."""
+    rows = unapproved.join(
         active.select("identity_id", "display_name", "email", "department"), "identity_id", "left")
-    grouped = (rows.groupBy(F.coalesce("display_name", "identity_id").alias("display_name"),
+    grouped = (rows.groupBy("snapshot_date",
+                            F.coalesce("display_name", "identity_id").alias("display_name"),
                             F.coalesce("email", "identity_id").alias("email"),
                             F.coalesce("department", F.lit("Unknown")).alias("department"))
                .agg(F.count(F.lit(1)).alias("unapproved_entitlement_count"),
@@ -121,8 +114,9 @@ def unapproved_identities_latest(unapproved: DataFrame, active: DataFrame) -> Da
                     F.when(F.count("source") > 0,
                            F.array_join(F.sort_array(F.collect_set("source")), ", "))
                     .alias("affected_sources")))
-    return grouped.orderBy(F.col("unapproved_entitlement_count").desc(),
-                           F.col("display_name").asc_nulls_last())
+    newest = grouped.agg(F.max("snapshot_date").alias("snapshot_date"))
+    return (grouped.join(newest, "snapshot_date", "left_semi").drop("snapshot_date")
+            .orderBy(F.col("unapproved_entitlement_count").desc(), F.col("display_name").asc_nulls_last()))
 
 
 def granted_vs_unapproved_trend(actual: DataFrame, timeseries: DataFrame) -> DataFrame:
@@ -157,6 +151,29 @@ def unapproved_rate_trend(actual: DataFrame, unapproved: DataFrame) -> DataFrame
             .orderBy("snapshot_date"))
 
 
+def coverage_by_day(actual: DataFrame, unapproved: DataFrame) -> DataFrame:
+    """For every day with held access: rows held and unapproved, the unapproved share, and how many
+    identities and accounts are affected."""
+    held = actual.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("granted_count"))
+    found = (unapproved.groupBy("snapshot_date")
+             .agg(F.count(F.lit(1)).alias("unapproved_count"),
+                  F.count_distinct("identity_id").alias("affected_identity_count"),
+                  F.count_distinct("account_id").alias("affected_account_count")))
+    return (held.join(found, "snapshot_date", "left").na.fill(0)
+            .select("snapshot_date", "granted_count", "unapproved_count",
+                    rounded_share(F.col("unapproved_count"), F.col("granted_count")).alias("unapproved_access_rate"),
+                    "affected_identity_count", "affected_account_count"))
+
+
+def newest_unapproved_day(wh: Warehouse, start: date, end: date, policy_source: str) -> date:
+    """The newest day of the range that has unapproved access, else ``end``. Days are tried from the end,
+    so usually one day of access is worked out however long the range is."""
+    for day in reversed(days_in_range(start, end)):
+        if not unapproved_entitlements_daily(wh, day, day, policy_source).isEmpty():
+            return day
+    return end
+
+
 def unapproved_by_source_trend(timeseries: DataFrame) -> DataFrame:
     return timeseries.select("snapshot_date", "source", "unapproved_entitlement_count").orderBy(
         "snapshot_date", "source")

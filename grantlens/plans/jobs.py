@@ -1,5 +1,5 @@
 """Runnable reports: each job reads the warehouse tables under ``tables_dir`` and returns the
-report as a DataFrame (nothing is collected). Defaults describe the standard reporting calendar;
+report as a DataFrame (no rows are collected). Defaults describe the standard reporting calendar;
 pass the run's own dates in production.
 
 Calendar defaults:
@@ -284,6 +284,12 @@ def build_access_periods(spark, tables_dir, output_root: str | None = None) -> D
     return periods.store_access_periods(_wh(spark, tables_dir), path)
 
 
+def investigate_access_changes(spark, tables_dir, start: datetime = start_of_day(CHANGES_START),
+                               end: datetime = end_of_day(CHANGES_END)) -> DataFrame:
+    from grantlens.plans import audit_functions
+    return audit_functions.investigate_access_changes(_wh(spark, tables_dir), start, end)
+
+
 # Policy coverage -----------------------------------------------------------------------------
 
 def actual_entitlements_daily(spark, tables_dir, start: date = DAILY_START, end: date = REPORT_DAY,
@@ -304,6 +310,13 @@ def _unapproved(spark, tables_dir, start: date | None = None, end: date = REPORT
     return policy.unapproved_entitlements_daily(_wh(spark, tables_dir), start, end, policy_source)
 
 
+def _unapproved_latest(spark, tables_dir, start: date | None, end: date) -> DataFrame:
+    """Unapproved access on the newest day of the range that has any."""
+    wh = _wh(spark, tables_dir)
+    day = policy.newest_unapproved_day(wh, start or end - timedelta(days=13), end, POLICY_SOURCE)
+    return policy.unapproved_entitlements_daily(wh, day, day, POLICY_SOURCE)
+
+
 def unapproved_entitlements_timeseries(spark, tables_dir, start: date = DAILY_START,
                                        end: date = REPORT_DAY,
                                        policy_source: str = POLICY_SOURCE) -> DataFrame:
@@ -313,23 +326,23 @@ def unapproved_entitlements_timeseries(spark, tables_dir, start: date = DAILY_ST
 
 def affected_identities_latest(spark, tables_dir, start: date | None = None,
                                end: date = REPORT_DAY) -> DataFrame:
-    return policy.affected_identities_latest(_unapproved(spark, tables_dir, start, end))
+    return policy.affected_identities_latest(_unapproved_latest(spark, tables_dir, start, end))
 
 
 def unapproved_entitlements_latest(spark, tables_dir, start: date | None = None,
                                    end: date = REPORT_DAY) -> DataFrame:
-    return policy.unapproved_entitlements_latest(_unapproved(spark, tables_dir, start, end))
+    return policy.unapproved_entitlements_latest(_unapproved_latest(spark, tables_dir, start, end))
 
 
 def unapproved_by_source_latest(spark, tables_dir, start: date | None = None,
                                 end: date = REPORT_DAY) -> DataFrame:
-    return policy.unapproved_by_source_latest(_unapproved(spark, tables_dir, start, end))
+    return policy.unapproved_by_source_latest(_unapproved_latest(spark, tables_dir, start, end))
 
 
 def unapproved_identities_latest(spark, tables_dir, today: date = REPORT_DAY) -> DataFrame:
     wh = _wh(spark, tables_dir)
     return policy.unapproved_identities_latest(
-        _unapproved(spark, tables_dir, end=today),
+        _unapproved_latest(spark, tables_dir, None, today),
         directory.active_identities(wh, _now(today)))
 
 
@@ -374,6 +387,14 @@ def approved_not_granted(spark, tables_dir, today: date = REPORT_DAY) -> DataFra
     return review.approved_not_granted(_wh(spark, tables_dir), _now(today))
 
 
+def reconcile_wanted_access(spark, tables_dir, output_root: str | None = None,
+                            day: date = REPORT_DAY) -> DataFrame:
+    """Stores and returns the grants and revocations that the policy asks for at the end of ``day``."""
+    from grantlens.operators.reconcile import plan_reconciliation
+    return plan_reconciliation(_wh(spark, tables_dir), _output_root(spark, output_root, "reconciliation"),
+                               end_of_day(day), POLICY_SOURCE)
+
+
 def triage_to_identity_access(spark, tables_dir, day: date = REPORT_DAY) -> DataFrame:
     wh = _wh(spark, tables_dir)
     triage = unapproved_identities_latest(spark, tables_dir)
@@ -449,9 +470,29 @@ def publish_serving_views(spark, tables_dir, workspace: str | None = None,
         _wh(spark, tables_dir), _output_root(spark, workspace, "workspace"), today)
 
 
+def refresh_policy_reports(spark, tables_dir, snapshot_root: str, start: date = DAILY_START,
+                           end: date = REPORT_DAY, today: date = REPORT_DAY) -> DataFrame:
+    """Policy reports from the daily snapshots that ``materialize_policy_snapshots`` stored under
+    ``snapshot_root``; only names come from the tables."""
+    from grantlens.plans import refresh
+    return refresh.refresh_policy_reports(spark, snapshot_root, start, end,
+                                          active_identities(spark, tables_dir, today))
+
+
 def refresh_access_warehouse(spark, tables_dir, output_root: str | None = None,
                              today: date = REPORT_DAY, run_id: str | None = None) -> DataFrame:
     from grantlens.plans import refresh
     return refresh.refresh_access_warehouse(
         _wh(spark, tables_dir), _output_root(spark, output_root, "warehouse"), today,
         today - timedelta(days=13), today, POLICY_SOURCE, run_id)
+
+
+def rebuild_triage_from_raw_exports(spark, tables_dir, output_root: str | None = None,
+                                    day: date = REPORT_DAY) -> DataFrame:
+    """The triage list for ``day`` from the raw account exports; start a stopped run again with its
+    ``output_root`` to go on where it stopped."""
+    from grantlens.plans.triage_rebuild import rebuild_triage
+    from grantlens.sources.extracts import read_export_files
+    exports = read_export_files(spark, f"{tables_dir}/account_extracts.parquet", "parquet")
+    return rebuild_triage(_wh(spark, tables_dir), exports, _output_root(spark, output_root, "triage"),
+                          end_of_day(day), POLICY_SOURCE)

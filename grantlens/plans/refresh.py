@@ -1,77 +1,42 @@
-"""The batch refresh: enriched catalog, published serving views, daily policy snapshots and the
-triage list, each step safe to re-run and to resume.
+"""The batch refresh: enriched catalog, published serving views, daily policy snapshots, the reports
+read from them and the triage list, each step safe to re-run and to resume.
 
 Storage layout under an output root:
 
-* ``snapshots/<table>/snapshot_date=YYYY-MM-DD/`` - daily tables. Days are computed a batch of days
-  at a time and written with dynamic partition overwrite, so re-running a day replaces it; a day
-  that produced no rows is overwritten with an empty partition, so stale rows never survive. A
-  progress log records finished batches per run, and a resumed run skips them.
-* ``serving/<view>/version=<token>/`` and ``catalog/<table>/version=<token>/`` - published tables.
-  Each publication writes a new version; readers take the newest version whose ``_SUCCESS`` marker
-  exists, so they never see a half-written view.
+* ``snapshots/<table>/snapshot_date=YYYY-MM-DD/`` - daily tables. A day is replaced whole, so re-running
+  it adds nothing; a log records every finished day of a run, and a resumed run goes on after them.
+* ``serving``, ``catalog`` and ``policy_reports`` - workspaces of ``publication``, whose readers always
+  see one whole publication.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.functions.temporal import days_in_range, end_of_day
+from grantlens.functions.temporal import days_in_range, dt, end_of_day
 from grantlens.operators import access, catalog, directory, hierarchy, policy
-from grantlens.session import checkpoint_dir
+from grantlens.sources.publication import path_exists, publish_tables, published_table
+from grantlens.session import work_dir
 from grantlens.sources.warehouse import Warehouse
 
-SNAPSHOT_TABLES = ("actual_entitlements_daily", "unapproved_entitlements_daily",
-                   "unapproved_entitlements_timeseries")
-SERVING_VIEWS = ("active_identities", "current_accounts", "orphaned_accounts", "entitlement_list",
-                 "entitlement_relations", "identity_entitlements")
+_DAILY = "identity_id string, account_id string, source string, entitlement_id string, snapshot_date date"
+SNAPSHOT_SCHEMAS = {
+    "actual_entitlements_daily": _DAILY,
+    "unapproved_entitlements_daily": _DAILY,
+    "unapproved_entitlements_timeseries":
+        "source string, unapproved_entitlement_count bigint, snapshot_date date",
+}
+SERVING = "access_serving"
+REPORTS = "policy_reports"
 
 
-# Versioned publication -----------------------------------------------------------------------
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def newest_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest committed version under ``base``, or None."""
-    fs, jvm = _fs(spark, base)
-    root = jvm.org.apache.hadoop.fs.Path(base)
-    if not fs.exists(root):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root)
-                    if s.isDirectory() and s.getPath().getName().startswith("version=")),
-                   reverse=True)
-    for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/_SUCCESS")):
-            return f"{base}/{name}"
-    return None
-
-
-def publish(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new version under ``base`` and return its path."""
-    token = f"version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = f"{base}/{token}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def read_published(spark: SparkSession, base: str) -> DataFrame:
-    path = newest_version(spark, base)
-    if path is None:
-        raise FileNotFoundError(f"nothing published under {base}")
-    return spark.read.parquet(path)
-
-
-def publish_serving_views(wh: Warehouse, workspace: str, today: date) -> DataFrame:
-    """Write the six current-state serving views under ``workspace`` and report stored sizes."""
+def publish_serving_views(wh: Warehouse, workspace: str, today: date, name: str = SERVING) -> DataFrame:
+    """Publishes the six current-state views under ``workspace``, readable as ``name.<view>``, and
+    reports their stored sizes."""
     at = end_of_day(today)
     views = {
         "active_identities": directory.active_identities(wh, at),
@@ -81,11 +46,9 @@ def publish_serving_views(wh: Warehouse, workspace: str, today: date) -> DataFra
         "entitlement_relations": catalog.entitlement_relations(wh),
         "identity_entitlements": access.identity_entitlements(wh, at),
     }
-    sizes = []
-    for name, df in views.items():
-        path = publish(df, f"{workspace}/{name}")
-        sizes.append(wh.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("view_name"), "row_count"))
+    folder = publish_tables(wh.spark, workspace, views, name)
+    sizes = [wh.spark.read.parquet(f"{folder}/{view}").agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(view).alias("view_name"), "row_count") for view in views]
     out = sizes[0]
     for more in sizes[1:]:
         out = out.unionByName(more)
@@ -94,80 +57,99 @@ def publish_serving_views(wh: Warehouse, workspace: str, today: date) -> DataFra
 
 # Daily snapshots -----------------------------------------------------------------------------
 
-def _write_days(df: DataFrame, path: str, days: list[date], present: set[date]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
-    empty = df.drop("snapshot_date").limit(0)
-    for d in days:
-        if d not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/snapshot_date={d.isoformat()}")
-
-
-def _finished_batches(spark: SparkSession, log_path: str, run_id: str) -> set[str]:
-    fs, jvm = _fs(spark, log_path)
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(log_path)):
+def _finished_days(spark: SparkSession, log_path: str, run_id: str) -> set[date]:
+    if not path_exists(spark, log_path):
         return set()
-    done = spark.read.parquet(log_path).where(F.col("run_id") == run_id).select("batch").collect()
+    done = spark.read.parquet(log_path).where(F.col("run_id") == run_id).select("day").collect()
     return {r[0] for r in done}
 
 
+def _by_day(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` stored once, in a folder per day."""
+    rows.write.partitionBy("snapshot_date").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_policy_snapshots(wh: Warehouse, root: str, start: date, end: date,
                                  policy_source: str, run_id: str | None = None,
-                                 days_per_batch: int = 7) -> DataFrame:
+                                 days_per_scan: int = 7) -> DataFrame:
     """Write or backfill the three daily snapshot tables for ``start``..``end``.
 
-    Pass the ``run_id`` of a stopped run to resume it from its first unfinished batch of days;
-    a new ``run_id`` recomputes every requested day. Days outside the range are untouched.
-    Returns the stored per-source time series for the range.
+    Pass the ``run_id`` of a stopped run to resume it from its first unfinished day; a new ``run_id``
+    recomputes every requested day. Days outside the range are untouched. Access is worked out for
+    ``days_per_scan`` days at a time, which share one scan of the histories, and then stored day by
+    day. Returns the stored per-source time series for the range.
     """
     spark = wh.spark
     run_id = run_id or uuid.uuid4().hex
-    log_path = f"{root}/_progress"
-    done = _finished_batches(spark, log_path, run_id)
-    days = days_in_range(start, end)
-    checkpoint_dir(spark)
-    for i in range(0, len(days), days_per_batch):
-        chunk = days[i:i + days_per_batch]
-        batch = f"{chunk[0].isoformat()}..{chunk[-1].isoformat()}"
-        if batch in done:
-            continue
-        actual_full = policy.actual_with_instant(wh, chunk[0], chunk[-1], policy_source)
-        actual_full = actual_full.checkpoint(eager=True)
-        actual = actual_full.drop("as_of")
-        unapproved = (policy.without_approved(actual_full, wh.wanted_access)
-                      .select(*policy.DAILY_KEY).checkpoint(eager=True))
-        series = policy.unapproved_entitlements_timeseries(unapproved)
-        for name, df in (("actual_entitlements_daily", actual),
-                         ("unapproved_entitlements_daily", unapproved),
-                         ("unapproved_entitlements_timeseries", series)):
-            present = {r[0] for r in df.select("snapshot_date").distinct().collect()}
-            _write_days(df, f"{root}/snapshots/{name}", chunk, present)
-        spark.createDataFrame([(run_id, batch)], "run_id string, batch string").withColumn(
-            "finished_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+    log_path = f"{root}/_finished_days"
+    done = _finished_days(spark, log_path, run_id)
+    days = [d for d in days_in_range(start, end) if d not in done]
+    for i in range(0, len(days), days_per_scan):
+        chunk = days[i:i + days_per_scan]
+        staged = work_dir(spark, "snapshot-days")
+        actual = _by_day(policy.actual_with_instant(wh, chunk[0], chunk[-1], policy_source), f"{staged}/actual")
+        unapproved = _by_day(policy.without_approved(actual, wh.wanted_access).select(*policy.DAILY_KEY),
+                             f"{staged}/unapproved")
+        tables = {"actual_entitlements_daily": actual.drop("as_of"),
+                  "unapproved_entitlements_daily": unapproved,
+                  "unapproved_entitlements_timeseries": policy.unapproved_entitlements_timeseries(unapproved)}
+        for day in chunk:
+            for name, rows in tables.items():
+                (rows.where(F.col("snapshot_date") == dt(day)).drop("snapshot_date")
+                 .write.mode("overwrite").parquet(f"{root}/snapshots/{name}/snapshot_date={day.isoformat()}"))
+            spark.createDataFrame([(run_id, day)], "run_id string, day date").withColumn(
+                "finished_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log_path)
     return read_snapshot(spark, root, "unapproved_entitlements_timeseries", start, end).select(
         "snapshot_date", "source", "unapproved_entitlement_count")
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, start: date, end: date) -> DataFrame:
-    """Stored rows of one snapshot table for a range; the date filter prunes partitions."""
-    df = spark.read.option("basePath", f"{root}/snapshots/{table}").parquet(
-        f"{root}/snapshots/{table}")
-    return df.where(F.col("snapshot_date").between(F.lit(start.isoformat()).cast("date"),
-                                                   F.lit(end.isoformat()).cast("date")))
+    """Stored rows of one snapshot table for a range, none if nothing is stored; the date filter prunes
+    partitions."""
+    path = f"{root}/snapshots/{table}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SNAPSHOT_SCHEMAS[table])
+    return (spark.read.schema(SNAPSHOT_SCHEMAS[table]).parquet(path)
+            .where(F.col("snapshot_date").between(dt(start), dt(end))))
+
+
+# Reports from stored snapshots ---------------------------------------------------------------
+
+def refresh_policy_reports(spark: SparkSession, root: str, start: date, end: date,
+                           active: DataFrame, name: str = REPORTS) -> DataFrame:
+    """Publishes all policy coverage reports for a range of days, worked out from the stored daily
+    snapshots under ``root`` alone, and returns the daily coverage.
+
+    Days without stored access do not appear. ``active`` labels the people on the triage list; access
+    and approvals are as they were when their day was stored. The reports are readable as
+    ``name.<report>``.
+    """
+    actual, unapproved, series = (read_snapshot(spark, root, table, start, end) for table in SNAPSHOT_SCHEMAS)
+    folder = publish_tables(spark, f"{root}/policy_reports", {
+        "policy_coverage_daily": policy.coverage_by_day(actual, unapproved),
+        "affected_identities_latest": policy.affected_identities_latest(unapproved),
+        "unapproved_entitlements_latest": policy.unapproved_entitlements_latest(unapproved),
+        "unapproved_by_source_latest": policy.unapproved_by_source_latest(unapproved),
+        "unapproved_identities_latest": policy.unapproved_identities_latest(unapproved, active),
+        "granted_vs_unapproved_trend": policy.granted_vs_unapproved_trend(actual, series),
+        "unapproved_rate_trend": policy.unapproved_rate_trend(actual, unapproved),
+        "unapproved_by_source_trend": policy.unapproved_by_source_trend(series),
+    }, name)
+    return spark.read.parquet(f"{folder}/policy_coverage_daily")
 
 
 # The whole refresh ---------------------------------------------------------------------------
 
 def refresh_access_warehouse(wh: Warehouse, root: str, today: date, start: date, end: date,
                              policy_source: str, run_id: str | None = None) -> DataFrame:
-    """Enrich the catalog, publish the serving views, materialize the daily snapshots and return
-    the unapproved-access triage list computed from the stored snapshots and published views."""
+    """Enrich the catalog, publish the serving views, materialize the daily snapshots and publish the
+    policy reports; returns the triage list of people with unapproved access as published."""
     spark = wh.spark
-    publish(catalog.map_applications(wh), f"{root}/catalog/map_applications")
-    publish(hierarchy.org_unit_paths(wh), f"{root}/catalog/org_unit_paths")
-    publish_serving_views(wh, f"{root}/serving", today).collect()
+    publish_tables(spark, f"{root}/catalog", {"map_applications": catalog.map_applications(wh),
+                                              "org_unit_paths": hierarchy.org_unit_paths(wh)}, "access_catalog")
+    publish_serving_views(wh, f"{root}/serving", today)
     materialize_policy_snapshots(wh, root, start, end, policy_source, run_id)
-    stored = read_snapshot(spark, root, "unapproved_entitlements_daily", start, end)
-    active = read_published(spark, f"{root}/serving/active_identities")
-    return policy.unapproved_identities_latest(stored, active)
-
+    refresh_policy_reports(spark, root, start, end,
+                           published_table(spark, f"{root}/serving", "active_identities"))
+    return published_table(spark, f"{root}/policy_reports", "unapproved_identities_latest")

@@ -560,3 +560,46 @@ LEFT JOIN (SELECT k.d + 1 AS d, count(*) AS removed FROM keys k ANTI JOIN keys n
            ON n.d = k.d + 1 AND n.identity_id = k.identity_id AND n.source = k.source
               AND n.entitlement_id = k.entitlement_id GROUP BY k.d) USING (d)
 ORDER BY d"""
+
+RECONCILE_WANTED_ACCESS_SQL = f"""WITH {_daily('2024-06-30', '2024-06-30')}, missing AS ({{missing}})
+SELECT 'revoke' AS action, identity_id, source, entitlement_id, account_id FROM unapproved
+UNION ALL
+SELECT 'grant', m.identity_id, m.source, m.entitlement_id,
+       (SELECT min(a.account_id) FROM ({CURRENT_ACCOUNTS_SQL}) a
+        WHERE a.identity_id = m.identity_id AND a.source = m.source AND a.status = 'active')
+FROM missing m WHERE m.source <> 'policy'""".format(missing=APPROVED_NOT_GRANTED_SQL)
+
+# An account exists now if the newest succeeded run of its source lists it, and is as that run says.
+REBUILD_TRIAGE_FROM_RAW_EXPORTS_SQL = f"""WITH
+    accepted AS (
+      SELECT x.* FROM account_extracts x JOIN extract_runs r
+        ON r.run_id = x.run_id AND r.source = x.source AND r.status = 'succeeded'
+      WHERE x.native_id IS NOT NULL AND x.username IS NOT NULL AND x.observed_at IS NOT NULL),
+    newest AS (
+      SELECT r.source, arg_max(r.run_id, coalesce(x.at, r.started_at)) AS run_id
+      FROM extract_runs r LEFT JOIN (SELECT run_id, min(observed_at) AS at FROM accepted GROUP BY run_id) x
+        USING (run_id)
+      WHERE r.status = 'succeeded' AND coalesce(x.at, r.started_at) <= {NOW} GROUP BY r.source),
+    accounts AS (
+      SELECT native_id AS account_id, arg_max(struct_pack(o := owner_hint, e := lower(trim(email))), record_id) AS v
+      FROM accepted JOIN newest USING (source, run_id) GROUP BY native_id),
+    people AS (SELECT DISTINCT identity_id, lower(trim(email, e' \\t\\r\\n')) AS email
+               FROM identity_history WHERE {_valid(NOW)}),
+    by_email AS (SELECT email, min(identity_id) AS identity_id FROM people WHERE email <> ''
+                 GROUP BY email HAVING count(DISTINCT identity_id) = 1),
+    owned AS (
+      SELECT a.account_id, coalesce(a.v.o, b.identity_id) AS identity_id
+      FROM accounts a LEFT JOIN by_email b ON b.email = trim(a.v.e, e' \\t\\r\\n')),
+    held AS (
+      SELECT DISTINCT o.identity_id, o.account_id, g.entitlement_source AS source, g.entitlement_id
+      FROM owned o JOIN grant_history g ON g.account_id = o.account_id AND {_valid(NOW, 'g')}
+      WHERE g.entitlement_source <> 'policy' AND o.identity_id IN (SELECT identity_id FROM people)),
+    unapproved AS (
+      SELECT * FROM held h WHERE NOT EXISTS (
+        SELECT 1 FROM wanted_access w WHERE w.identity_id = h.identity_id AND w.source = h.source
+          AND w.entitlement_id = h.entitlement_id AND {_valid(NOW, 'w')}))
+SELECT u.identity_id, any_value(i.display_name) AS display_name,
+       count(*) AS unapproved_entitlement_count, count(DISTINCT u.account_id) AS affected_account_count,
+       string_agg(DISTINCT u.source, ', ' ORDER BY u.source) AS affected_sources
+FROM unapproved u JOIN ({_current('identity_history', 'identity_id', NOW)}) i USING (identity_id)
+GROUP BY u.identity_id"""
