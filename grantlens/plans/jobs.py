@@ -429,6 +429,11 @@ def dormant_privileged_accounts(spark, tables_dir, today: date = REPORT_DAY) ->
     return review.dormant_privileged_accounts(_wh(spark, tables_dir), today)
 
 
+def mine_role_candidates(spark, tables_dir, min_share: float = 0.05, today: date = REPORT_DAY) -> DataFrame:
+    from grantlens.operators.roles import role_candidates
+    return role_candidates(_wh(spark, tables_dir), _now(today), min_share)
+
+
 def history_integrity_report(spark, tables_dir) -> DataFrame:
     return quality.history_integrity_report(_wh(spark, tables_dir))
 
