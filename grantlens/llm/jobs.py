@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from grantlens.llm import byte_bpe, language_id, mixing, pseudo_likelihood, quality, warc
 from grantlens.llm.chunk_dedup import without_repeated_passages
+from grantlens.llm.filter_audit import audit_filters
 from grantlens.llm.jaccard_join import similar_documents
+from grantlens.llm.licences import scan_licences
 from grantlens.llm.vector_dedup import near_duplicate_vectors
 from grantlens.llm.vector_search import nearest_neighbours as search
+from grantlens.llm.whitening import whitened_embeddings
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -86,3 +89,24 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = quality.train(docs, _table(spark, folder, "labels"))
     return quality.scored_quality(docs, model).select("doc_id", "quality.*")
+
+
+def licence_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return scan_licences(docs).select("doc_id", "licences.*")
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the first 8 whitened components, with the share of the variance of each."""
+    found, model = whitened_embeddings(_table(spark, folder, "embeddings"), components=8)
+    shares = F.array(*(F.lit(float(e / model.trace)) for e in model.eigenvalues)).cast("array<double>")
+    return (found.select("vec_id", "whitened.deviation", F.posexplode("whitened.along").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(shares, "at").alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return audit_filters(spark, f"{folder}/documents.parquet", _table(spark, folder, "labels"))
