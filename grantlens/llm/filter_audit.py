@@ -94,11 +94,12 @@ def count_masks(spark: SparkSession, documents: str, labels: DataFrame, batches:
     stored = spark.read.parquet(documents)
     files = max(1, -(-len(stored.inputFiles()) // batches))
     folder = work_dir(spark, "filter-audit")
+    pattern = f"{documents[:-1]}[{documents[-1]}]"  # a stream takes a single file by a pattern only
     graded = labels.where("doc_id is not null").groupBy("doc_id").agg(
         (F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0))
          + F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0))).alias("grades"))
     text = F.coalesce("text", F.lit(""))
-    masked = (spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files).parquet(documents)
+    masked = (spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files).parquet(pattern)
               .select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text_mask(text).alias("mask"),
                       F.unhex(F.sha2(text, 256)).alias("digest"))
               .join(graded, "doc_id", "left")
