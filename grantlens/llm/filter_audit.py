@@ -7,8 +7,10 @@ and the masks counted for it; when a smaller id arrives, those counts are taken
 the fifth filter failed. The counts per part and mask are all that the results need.
 
 Within a batch, copies of a text meet before the shuffle, and only those with the smallest id go on to the
-state, so a text that very many documents share does not gather in one task. State lives in Spark's state
-store; for very large corpora choose its RocksDB provider in the session.
+state, so a text that very many documents share does not gather in one task. Some hundred texts whose
+digests agree in a hash share one row of the state, as calling Python for every single text would cost far
+more than the work itself. State lives in Spark's state store; for very large corpora choose its RocksDB
+provider in the session.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 SPACE = r"[\x20\x09-\x0D]+"
 COUNTED = "part string, mask int, n long"
+DIGEST_BYTES = 32
+#: Texts that share a row of the state, on average.
+TEXTS_A_STATE = 400
 #: Places of the two labels in a mask, behind the filters.
 GOOD, TOXIC = 1 << 5, 1 << 6
 
@@ -63,25 +68,22 @@ def combined_copies(batches):
 
 
 def update_smallest(key, frames, state: GroupState):
-    """Counts that change when documents with the text ``key`` arrive."""
-    arrived = [row for frame in frames for row in zip(frame["doc_id"], frame["part"], frame["mask"], frame["n"])]
-    if not key[0]:
-        changes = [row[1:] for row in arrived]
-    else:
-        held = state.getOption
-        smallest = min(row[0] for row in arrived)
-        first = held is None or smallest < held[0]
-        changes = []
-        if held is not None and first:
-            for part, mask, n in zip(*held[1:]):
-                changes += [(part, mask, -n), (part, mask + COPY, n)]
-        smallest = smallest if first else held[0]
-        own = [row[1:] for row in arrived if row[0] == smallest]
-        changes += own + [(part, mask + COPY, n) for i, part, mask, n in arrived if i != smallest]
-        if own:
-            before = [] if first else list(zip(*held[1:]))
-            state.update((int(smallest), *map(list, zip(*((p, int(m), int(n)) for p, m, n in before + own)))))
-    yield pd.DataFrame(changes, columns=["part", "mask", "n"])
+    """Counts that change when documents arrive. The state has the rows with the smallest id of each text."""
+    rows = pd.concat(frames).assign(held=False)
+    if key[0] >= 0:
+        if state.exists:
+            digests, *columns = state.get
+            held = pd.DataFrame(dict(zip(["doc_id", "part", "mask", "n"], columns)), dtype=object)
+            held["digest"] = [digests[i:i + DIGEST_BYTES] for i in range(0, len(digests), DIGEST_BYTES)]
+            rows = pd.concat([held.astype({"doc_id": "int64", "mask": "int64", "n": "int64"}).assign(held=True), rows])
+        smallest = rows["doc_id"] == rows.groupby("digest")["doc_id"].transform("min")
+        kept = rows[smallest]
+        state.update((b"".join(kept["digest"]), *(kept[c].tolist() for c in ("doc_id", "part", "mask", "n"))))
+        copies = rows[~smallest]
+        taken_back = copies[copies["held"]]
+        rows = pd.concat([kept[~kept["held"]], copies.assign(mask=copies["mask"] + COPY),
+                          taken_back.assign(n=-taken_back["n"])])
+    yield rows.groupby(["part", "mask"], as_index=False)["n"].sum()
 
 
 def count_masks(spark: SparkSession, documents: str, labels: DataFrame, batches: int = 4) -> DataFrame:
@@ -104,11 +106,14 @@ def count_masks(spark: SparkSession, documents: str, labels: DataFrame, batches:
                       F.unhex(F.sha2(text, 256)).alias("digest"))
               .join(graded, "doc_id", "left")
               .select("digest", "doc_id", "part", (F.col("mask") + F.coalesce("grades", F.lit(0))).alias("mask")))
+    states = 1 + stored.count() // TEXTS_A_STATE
+    settled = -1 - F.pmod(F.xxhash64("part", "mask"), F.lit(1 + states // 50))
     changes = (masked.mapInArrow(combined_copies, f"digest binary, doc_id long, {COUNTED}")
-               .withColumn("lane", F.when(F.length("digest") == 0, F.xxhash64("part", "mask")))
-               .groupBy("digest", "lane")
-               .applyInPandasWithState(update_smallest, COUNTED, "doc_id long, parts array<string>, "
-                                       "masks array<int>, counts array<long>", "append", GroupStateTimeout.NoTimeout))
+               .withColumn("texts", F.when(F.length("digest") == 0, settled)
+                           .otherwise(F.pmod(F.xxhash64("digest"), F.lit(states))))
+               .groupBy("texts")
+               .applyInPandasWithState(update_smallest, COUNTED, "digests binary, ids array<long>, parts array<string>, "
+                                       "masks array<long>, counts array<long>", "append", GroupStateTimeout.NoTimeout))
 
     def keep(rows: DataFrame, batch: int) -> None:
         (rows.groupBy("part", "mask").agg(F.sum("n").alias("n"))
