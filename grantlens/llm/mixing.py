@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.llm.grouping import stored
+from grantlens.llm.rows import packed, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source are first counted in so many ranges of their random order.
 RANGES = 1 << 16
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: str = "text"):
@@ -69,12 +71,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and ``repetitions``
     for every row of ``docs``. The words taken of a source differ from its target by half a document at
-    most. Null sources form one source, null texts have size 0. Rows that agree in ``doc_id``, source
-    and size are taken equally often. The same input and seed give the same mix.
+    most. Null sources form one source, null texts have size 0. Rows with the same id, or none, are drawn
+    apart. The same input and seed give the same mix.
     """
-    sized = stored(docs.select(
-        "doc_id", "source", word_count().alias("size"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size")))
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "size")
+    sized = stored(docs.select("doc_id", "source", word_count().alias("size"))
+                   .withColumn("draw", F.struct(hashed.alias("hash"), F.monotonically_increasing_id().alias("row"))))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(filled_targets(stored(cyclic_weights(totals, weights)), share, max_epochs))
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -82,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
                .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))))
 
     # The range of the random order in which the rest of each source ends, from sums by range.
-    place = F.shiftrightunsigned("draw", 64 - (RANGES.bit_length() - 1))
+    place = F.shiftrightunsigned("draw.hash", 64 - (RANGES.bit_length() - 1))
     by_source = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     last_range = (sized.groupBy("source", place.alias("range")).agg(F.sum("size").alias("words"))
                   .withColumn("before", F.coalesce(F.sum("words").over(by_source), F.lit(0)))
@@ -90,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
                   .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") >= F.col("rest")))
                   .select("of_source", "range", "before", "rest"))
     # Within that range, the last document whose middle lies before the end.
-    in_order = (Window.partitionBy("source").orderBy("draw", "doc_id")
+    in_order = (Window.partitionBy("source").orderBy("draw")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cut = (sized.join(last_range, F.col("source").eqNullSafe(F.col("of_source")) & (place == F.col("range")))
            .withColumn("end", F.col("before") + F.sum("size").over(in_order))
@@ -100,6 +102,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     plan = _renamed(sources).join(cut.withColumnRenamed("of_source", "cut_source"),
                                   F.col("of_source").eqNullSafe(F.col("cut_source")), "left")
     taken_again = (place < F.col("range")) | ((place == F.col("range")) & (F.col("draw") <= F.col("last_draw")))
+    plan = stored(plan)  # a row per source: with few sources it goes to all tasks, and none gets a whole source
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("whole") + F.coalesce(taken_again.cast("int"), F.lit(0))).alias("repetitions")))
@@ -110,9 +114,11 @@ def _renamed(sources: DataFrame) -> DataFrame:
 
 
 def repeated_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it, with the columns of ``docs``."""
-    times = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias("mixed_id"))
-             .agg(F.max("repetitions").alias("mixed_times")))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-            .withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_times"))))
-            .where("mixed_times > 0").select(*[docs[c] for c in docs.columns]))
+    """The documents of the mix, each as often as the mix takes it, with the columns of ``docs``. Rows count
+    one by one, whatever their ids."""
+    rows = packed(docs, "source", "text")
+    times = (mix_sources(rows, **options).where("repetitions > 0")
+             .select(F.col("doc_id").alias("mixed_id"), "repetitions"))
+    return (rows.join(times, F.col("doc_id") == F.col("mixed_id"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repetitions"))))
+            .select(*unpacked(rows, docs.columns)))

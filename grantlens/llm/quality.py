@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.llm.features import (
@@ -141,8 +141,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 2500, pool: int =
     return co_train((content, [x.values.to_numpy() for x in table["page"]]), table["quality"].to_numpy())
 
 
-def scored_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``quality`` (struct of ``score``, ``text_score``, ``page_score``, ``keep``).
+def quality_of(docs: DataFrame, model: QualityModel) -> Column:
+    """A struct of ``score``, ``text_score``, ``page_score`` and ``keep`` for every row of ``docs``.
 
     Scores are probabilities that the document is good; ``keep`` is ``score >= 0.5``. A text that is
     null or blank has score 0 and is not kept. The whole text counts.
@@ -165,4 +165,9 @@ def scored_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             [*(pa.array(found[:, k]) for k in range(3)), pa.array(found[:, 0] >= 0.5)],
             ["score", "text_score", "page_score", "keep"])
 
-    return docs.withColumn("quality", score(docs["text"], docs["source"], docs["lang"]))
+    return score(docs["text"], docs["source"], docs["lang"])
+
+
+def scored_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``docs`` with ``quality``, the struct of ``quality_of``; it replaces a column of that name."""
+    return docs.withColumn("quality", quality_of(docs, model))

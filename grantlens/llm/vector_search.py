@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.llm.grouping import stored
+from grantlens.llm.rows import ids_repeat
 from grantlens.llm.vectors import matrix, usable_vectors
 
 #: Centroids for either half.
@@ -85,13 +86,14 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column | str, k: int = 1
     """The ``k`` nearest vectors found for each row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double
-    precision; ties go to the smaller id. Candidates are all usable rows but those with the query's own
+    precision; ties go to the smaller id. Repeated rows count once. Candidates are all usable rows but those with the query's own
     id; see ``usable_vectors`` for the others, which are neither found nor queried. ``share`` is the part
     of all vectors whose cells a query visits: lower is faster, higher finds more. Vectors that lie
     without any clusters need more than a half for nine in ten neighbours. The centroids are fitted on
     the ``fitted_on`` rows with the smallest hashes; every row is indexed.
     """
     vectors = usable_vectors(embeddings).where("vec_id is not null").select("vec_id", "embedding")
+    vectors = vectors.distinct() if ids_repeat(vectors, "vec_id") else vectors
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(fitted_on).toArrow()
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if not sample.num_rows:

@@ -192,30 +192,32 @@ def reassembled(records: DataFrame) -> DataFrame:
     the total length is wrong or the chunks are broken, and for revisits.
     """
     whole = records.where("segment is null").select(
-        "page_id", "record_type", "refers_to", "payload_digest", "block")
+        "page_id", "record_type", "refers_to", "payload_digest", F.array("block").alias("blocks"))
     part = F.struct("segment", "block")
     joined = (records.where("segment is not null").groupBy("origin")
               .agg(F.max("page_id").alias("page_id"), F.max("payload_digest").alias("payload_digest"),
                    F.max("total_length").alias("total_length"), F.sort_array(F.collect_list(part)).alias("parts"))
-              .withColumn("block", F.aggregate("parts", F.lit(b""), lambda all_, x: F.concat(all_, x["block"])))
-              .withColumn("numbers", F.transform("parts", lambda x: x["segment"]))
-              .withColumn("block", F.when(
-                  (F.octet_length("block") == F.col("total_length"))
-                  & (F.col("numbers") == F.sequence(F.lit(1), F.size("parts"))), F.col("block")))
+              .withColumn("blocks", F.transform("parts", lambda x: x["block"]))
+              .withColumn("bytes", F.aggregate("blocks", F.lit(0).cast("long"), lambda n, x: n + F.octet_length(x)))
+              .withColumn("blocks", F.when(
+                  (F.col("bytes") == F.col("total_length"))
+                  & (F.transform("parts", lambda x: x["segment"]) == F.sequence(F.lit(1), F.size("parts"))),
+                  F.col("blocks")))
               .select("page_id", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"),
-                      "payload_digest", "block"))
+                      "payload_digest", "blocks"))
 
     @F.arrow_udf("binary")
-    def payload(blocks: pa.Array) -> pa.Array:
+    def payload(pages: pa.Array) -> pa.Array:
         found = []
-        for block in blocks:
+        for blocks in pages:
             try:
-                found.append(unchunked(block.as_py().partition(b"\r\n\r\n")[2]) if block.is_valid else None)
+                found.append(unchunked(b"".join(blocks.as_py()).partition(b"\r\n\r\n")[2])
+                             if blocks.is_valid else None)
             except ValueError:
                 found.append(None)
         return pa.array(found, pa.binary())
 
-    body = F.when(F.col("record_type") == "response", F.col("block"))
+    body = F.when(F.col("record_type") == "response", F.col("blocks"))
     return whole.union(joined).select(
         "page_id", "record_type", "refers_to", "payload_digest", payload(body).alias("payload"))
 
@@ -224,7 +226,8 @@ def archived_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Writes ``pages`` to archives, reads them back and describes every page.
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (of the payload read back), ``record_type`` and
-    ``refers_to``. A revisit has the figures of the page it refers to. Without a ``folder`` the archives go to a
+    ``refers_to``. A revisit has the figures of the payload it refers to, also where several payloads have
+    the id of that page. Without a ``folder`` the archives go to a
     new one in the shared checkpoint folder.
     """
     folder = folder or work_dir(pages.sparkSession, "warc")
@@ -234,12 +237,15 @@ def archived_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     manifest = write_archives(with_revisits(pages), folder)
     found = stored(reassembled(read_archives(manifest, folder)).select(
         "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest")))
-    held = (found.where("record_type = 'response'").groupBy(F.col("page_id").alias("held_id"))
-            .agg(F.max("payload_bytes").alias("held_bytes"), F.max("payload_digest").alias("held_digest")))
+        F.when(F.col("record_type") == "revisit", F.col("payload_digest")).otherwise(F.sha1("payload"))
+        .alias("payload_digest")))
+    held = (found.where("record_type = 'response'")
+            .groupBy(F.col("page_id").alias("held_id"), F.col("payload_digest").alias("held_digest"))
+            .agg(F.max("payload_bytes").alias("held_bytes")))
     # Only revisits are joined: the null references of all other pages would meet in one task.
-    revisits = (found.where("refers_to is not null").select("page_id", "record_type", "refers_to")
-                .join(held, F.col("refers_to") == F.col("held_id"), "left")
+    revisits = (found.where("refers_to is not null").drop("payload_bytes")
+                .join(held, (F.col("refers_to") == F.col("held_id")) & (F.col("payload_digest") == F.col("held_digest")),
+                      "left")
                 .select("page_id", "held_bytes", "held_digest", "record_type", "refers_to"))
     return found.where("refers_to is null").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").union(revisits)

@@ -261,3 +261,22 @@ def test_empty_tables(spark, tokens):
     assert language_id.identify_languages(docs, F.lit(True)).count() == 0
     assert quality.scored_quality(docs, quality.train(docs, labels)).count() == 0
     assert warc.archived_pages(docs.selectExpr("doc_id page_id", "text url", "text html")).count() == 0
+
+
+def test_repeated_vectors_count_once(spark):
+    chance = np.random.default_rng(7)
+    rows = [(i, v.tolist()) for i, v in enumerate(chance.normal(size=(40, 6)))]
+    once, twice = (spark.createDataFrame(r, "vec_id long, embedding array<float>") for r in (rows, rows * 2))
+    assert sorted(nearest_neighbours(once, "vec_id < 5").collect()) == sorted(
+        nearest_neighbours(twice, "vec_id < 5").collect())
+
+
+def test_archives_tell_payloads_of_one_page_apart(spark):
+    a, b, long = "a" * 2000, "b" * 5000, "long page " * 2_000_000
+    rows = [(9, "u", a), (9, "u", b), (1, "u", a), (2, "u", b), (3, "u", long)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {(r["page_id"], r["payload_digest"]): r for r in warc.archived_pages(pages).collect()}
+    assert len(found) == 5
+    for page, _, html in rows:
+        row = found[page, hashlib.sha1(html.encode()).hexdigest()]
+        assert row["payload_bytes"] == len(html) and row["refers_to"] == (9 if page in (1, 2) else None)
