@@ -29,6 +29,8 @@ HIDDEN = 24
 SHARD_WORDS = 1 << 21
 MOST_PASSES = 4
 BATCH = 512
+#: Rows of a matrix that are multiplied at once.
+BLOCK = 64
 WORDS_AT_ONCE = 1 << 14
 #: Logarithms are added up as whole multiples of this, so that their order does not matter.
 LOG_UNIT = 2.0 ** -24
@@ -123,6 +125,23 @@ def contexts(classes: np.ndarray, first: np.ndarray, n_classes: int) -> np.ndarr
     return around + np.arange(len(OFFSETS)) * n_classes
 
 
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` in blocks of rows, too small for the numeric library to spread over threads: every core has a
+    task of its own already, and for matrices of this size waiting threads double the CPU time."""
+    n = len(a) // BLOCK * BLOCK
+    out = np.empty((len(a), b.shape[1]), np.float32)
+    np.matmul(a[:n].reshape(-1, BLOCK, a.shape[1]), b, out=out[:n].reshape(-1, BLOCK, b.shape[1]))
+    np.matmul(a[n:], b, out=out[n:])
+    return out
+
+
+def product_over_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` in such blocks."""
+    n = len(a) // BLOCK * BLOCK
+    blocks = a[:n].reshape(-1, BLOCK, a.shape[1]).transpose(0, 2, 1) @ b[:n].reshape(-1, BLOCK, b.shape[1])
+    return blocks.sum(axis=0) + a[n:].T @ b[n:]
+
+
 def hidden_layer(network: list[np.ndarray], around: np.ndarray) -> np.ndarray:
     return np.tanh(sum(network[0][around[:, k]] for k in range(len(OFFSETS))))
 
@@ -146,16 +165,16 @@ def train_on(network: list[np.ndarray], squares: list[np.ndarray], usual: tuple[
         every = np.arange(len(row))
         hidden, signs = hidden_layer(network, near), network[3][row]
         signed = hidden * signs
-        row_error = softmax(hidden @ network[1] + usual[0])
-        place_error = softmax(signed @ network[2] + usual[1][row])
+        row_error = softmax(product(hidden, network[1]) + usual[0])
+        place_error = softmax(product(signed, network[2]) + usual[1][row])
         row_error[every, row] -= 1
         place_error[every, place] -= 1
         row_error /= len(row)
         place_error /= len(row)
-        signed_back = place_error @ network[2].T
-        back = (row_error @ network[1].T + signed_back * signs) * (1 - hidden ** 2)
-        update(1, hidden.T @ row_error)
-        update(2, signed.T @ place_error)
+        signed_back = product(place_error, network[2].T)
+        back = (product(row_error, network[1].T) + signed_back * signs) * (1 - hidden ** 2)
+        update(1, product_over_rows(hidden, row_error))
+        update(2, product_over_rows(signed, place_error))
         update(3, *summed_rows(row, signed_back * hidden))
         update(0, *summed_rows(near.ravel(), np.repeat(back, len(OFFSETS), axis=0)))
 
@@ -223,8 +242,8 @@ def class_log_likelihoods(classes: np.ndarray, first: np.ndarray, usual: tuple[n
         part = slice(at, at + WORDS_AT_ONCE)
         row, place = np.divmod(classes[part], len(usual[0]))
         hidden = hidden_layer(network, around[part])
-        found[part] = log_chance(hidden @ network[1] + usual[0], row)
-        found[part] += log_chance((hidden * network[3][row]) @ network[2] + usual[1][row], place)
+        found[part] = log_chance(product(hidden, network[1]) + usual[0], row)
+        found[part] += log_chance(product(hidden * network[3][row], network[2]) + usual[1][row], place)
     return found
 
 
