@@ -20,7 +20,6 @@ import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 #: How the vocabulary cuts a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -115,29 +114,26 @@ class Encoder:
         return np.frombuffer(b"".join(map(self._known.__getitem__, pre_tokens)), np.int32)
 
 
-def encode_text(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text as ``array<int>``; a null or empty text has none."""
+def encoded_and_decoded(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of a text's token ids (``ids``) and the bytes that these ids stand for (``decoded``); a null
+    or empty text has no ids. Both come from one pass through Python, so a task needs one worker."""
     encoder = Encoder(sentencepiece_model(tokens), pattern)
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encoded(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
         ids = [encoder.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, NO_IDS])))
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, NO_IDS])))
+        return pa.StructArray.from_arrays([lists, decoded_ids(lists, tokens)], ["ids", "decoded"])
 
     # Else Spark would encode once more inside every expression that uses the ids.
-    return encoded.asNondeterministic()(text)
+    return round_trip.asNondeterministic()(text)
 
 
-def decode_ids(ids: Column, tokens: list[bytes]) -> Column:
-    """The bytes that token ids stand for, as ``binary``; null ids give null."""
-
-    @F.arrow_udf(BinaryType())
-    def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else b"".join(map(tokens.__getitem__, x.tolist()))
-                         for x in _values(lists)], pa.binary())
-
-    return decoded(ids)
+def decoded_ids(lists: pa.Array, tokens: list[bytes]) -> pa.Array:
+    """The bytes that lists of token ids stand for; null for a null list."""
+    return pa.array([None if x is None else b"".join(map(tokens.__getitem__, x.tolist()))
+                     for x in _values(lists)], pa.binary())
 
 
 def _values(lists: pa.Array):
@@ -152,8 +148,8 @@ def with_token_digests(docs: DataFrame, tokens: list[bytes], pattern: str = SPLI
     Adds ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256``,
     all over the whole text; a null text counts as empty.
     """
-    ids = docs.withColumn("ids", encode_text(F.col(text), tokens, pattern))
-    return (ids.withColumn("decoded", decode_ids(F.col("ids"), tokens))
+    both = docs.withColumn("ids", encoded_and_decoded(F.col(text), tokens, pattern))
+    return (both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
             .withColumn("n_tokens", F.size("ids").cast("long"))
             .withColumn("ids_sha256", F.sha2(F.array_join("ids", ",").cast("binary"), 256))
             .withColumn("decoded_sha256", F.sha2("decoded", 256)))

@@ -185,6 +185,7 @@ def without_repeated_passages(docs: DataFrame, passage_words: int = 50) -> DataF
              pa.array(removed, pa.int64()), pa.array(total, pa.int64())],
             ["text", "repeats", "removed_words", "n_words"])
 
+    cut = cut.asNondeterministic()  # else a filter on the result would cut every text once more
     joined = docs.join(elsewhere, own_id == F.col("repeating_id"), "left")
     done = joined.select(*[docs[c] for c in docs.columns if c != "text"],
                          cut(docs["text"], F.col("repeated_digests")).alias("cut_text"))

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.features import softmax
 from grantlens.llm.grouping import stored, streamed_groups, summed_arrays
 from grantlens.llm.shingles import text_blocks, word_hashes
 
@@ -29,9 +28,8 @@ HIDDEN = 24
 SHARD_WORDS = 1 << 21
 MOST_PASSES = 4
 BATCH = 512
-#: Rows of a matrix that are multiplied at once.
-BLOCK = 64
-WORDS_AT_ONCE = 1 << 14
+HIGHEST = np.float32(80)
+WORDS_AT_ONCE = 1 << 12
 #: Logarithms are added up as whole multiples of this, so that their order does not matter.
 LOG_UNIT = 2.0 ** -24
 
@@ -112,7 +110,8 @@ def initial_network(vocabulary: Vocabulary) -> list[np.ndarray]:
 def usual_scores(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Logarithms of how often each row, and each place of a row, occurs without regard to context."""
     table = vocabulary.per_class.reshape(vocabulary.width, -1) + 1e-3
-    return np.log(table.sum(axis=1)).astype(np.float32), np.log(table).astype(np.float32)
+    rows, places = np.log(table.sum(axis=1)), np.log(table)
+    return (rows - rows.max()).astype(np.float32), (places - places.max(axis=1, keepdims=True)).astype(np.float32)
 
 
 def contexts(classes: np.ndarray, first: np.ndarray, n_classes: int) -> np.ndarray:
@@ -125,21 +124,14 @@ def contexts(classes: np.ndarray, first: np.ndarray, n_classes: int) -> np.ndarr
     return around + np.arange(len(OFFSETS)) * n_classes
 
 
-def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` in blocks of rows, too small for the numeric library to spread over threads: every core has a
-    task of its own already, and for matrices of this size waiting threads double the CPU time."""
-    n = len(a) // BLOCK * BLOCK
-    out = np.empty((len(a), b.shape[1]), np.float32)
-    np.matmul(a[:n].reshape(-1, BLOCK, a.shape[1]), b, out=out[:n].reshape(-1, BLOCK, b.shape[1]))
-    np.matmul(a[n:], b, out=out[n:])
-    return out
-
-
-def product_over_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a.T @ b`` in such blocks."""
-    n = len(a) // BLOCK * BLOCK
-    blocks = a[:n].reshape(-1, BLOCK, a.shape[1]).transpose(0, 2, 1) @ b[:n].reshape(-1, BLOCK, b.shape[1])
-    return blocks.sum(axis=0) + a[n:].T @ b[n:]
+def shares_of(scores: np.ndarray, usual: np.ndarray, total: int) -> np.ndarray:
+    """Exponentials of ``scores + usual``, in place of ``scores``, so that each row adds up to ``1 / total``.
+    They stay far below the limit, which only guards against an overflow."""
+    scores += usual
+    np.minimum(scores, HIGHEST, out=scores)
+    np.exp(scores, out=scores)
+    scores *= (1 / (scores.sum(axis=1) * np.float32(total)))[:, None]
+    return scores
 
 
 def hidden_layer(network: list[np.ndarray], around: np.ndarray) -> np.ndarray:
@@ -165,16 +157,14 @@ def train_on(network: list[np.ndarray], squares: list[np.ndarray], usual: tuple[
         every = np.arange(len(row))
         hidden, signs = hidden_layer(network, near), network[3][row]
         signed = hidden * signs
-        row_error = softmax(product(hidden, network[1]) + usual[0])
-        place_error = softmax(product(signed, network[2]) + usual[1][row])
-        row_error[every, row] -= 1
-        place_error[every, place] -= 1
-        row_error /= len(row)
-        place_error /= len(row)
-        signed_back = product(place_error, network[2].T)
-        back = (product(row_error, network[1].T) + signed_back * signs) * (1 - hidden ** 2)
-        update(1, product_over_rows(hidden, row_error))
-        update(2, product_over_rows(signed, place_error))
+        row_error = shares_of(hidden @ network[1], usual[0], len(row))
+        place_error = shares_of(signed @ network[2], usual[1][row], len(row))
+        row_error[every, row] -= np.float32(1 / len(row))
+        place_error[every, place] -= np.float32(1 / len(row))
+        signed_back = place_error @ network[2].T
+        back = (row_error @ network[1].T + signed_back * signs) * (1 - hidden ** 2)
+        update(1, hidden.T @ row_error)
+        update(2, signed.T @ place_error)
         update(3, *summed_rows(row, signed_back * hidden))
         update(0, *summed_rows(near.ravel(), np.repeat(back, len(OFFSETS), axis=0)))
 
@@ -233,17 +223,19 @@ def trained_network(docs: DataFrame, vocabulary, n_words: int) -> list[np.ndarra
 def class_log_likelihoods(classes: np.ndarray, first: np.ndarray, usual: tuple[np.ndarray, np.ndarray],
                           network: list[np.ndarray]) -> np.ndarray:
     """The logarithm of the probability of every word's class given the words around it."""
-    def log_chance(scores, wanted):
-        most = scores.max(axis=1)
-        return scores[np.arange(len(scores)), wanted] - most - np.log(np.exp(scores - most[:, None]).sum(axis=1))
+    def log_chance(scores, usual, wanted):
+        scores += usual
+        np.minimum(scores, HIGHEST, out=scores)
+        own = scores[np.arange(len(scores)), wanted]
+        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
     around, found = contexts(classes, first, len(usual[0]) ** 2), np.empty(len(classes))
     for at in range(0, len(classes), WORDS_AT_ONCE):
         part = slice(at, at + WORDS_AT_ONCE)
         row, place = np.divmod(classes[part], len(usual[0]))
         hidden = hidden_layer(network, around[part])
-        found[part] = log_chance(product(hidden, network[1]) + usual[0], row)
-        found[part] += log_chance(product(hidden * network[3][row], network[2]) + usual[1][row], place)
+        found[part] = log_chance(hidden @ network[1], usual[0], row)
+        found[part] += log_chance((hidden * network[3][row]) @ network[2], usual[1][row], place)
     return found
 
 
