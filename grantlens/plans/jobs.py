@@ -18,7 +18,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.functions.temporal import end_of_day, start_of_day
-from grantlens.operators import access, catalog, directory, hierarchy, periods, policy, quality, review
+from grantlens.operators import access, catalog, compliance, directory, hierarchy, periods, policy, quality, review
 from grantlens.sources.warehouse import Warehouse
 
 REPORT_DAY = date(2024, 6, 30)
@@ -434,6 +434,14 @@ def mine_role_candidates(spark, tables_dir, min_share: float = 0.05, today: date
     return role_candidates(_wh(spark, tables_dir), _now(today), min_share)
 
 
+def segregation_of_duties_conflicts(spark, tables_dir, today: date = REPORT_DAY) -> DataFrame:
+    return compliance.segregation_of_duties_conflicts(_wh(spark, tables_dir), _now(today))
+
+
+def revocations_not_carried_out(spark, tables_dir, today: date = REPORT_DAY) -> DataFrame:
+    return compliance.revocations_not_carried_out(_wh(spark, tables_dir), _now(today))
+
+
 def history_integrity_report(spark, tables_dir) -> DataFrame:
     return quality.history_integrity_report(_wh(spark, tables_dir))
 

@@ -603,3 +603,31 @@ SELECT u.identity_id, any_value(i.display_name) AS display_name,
        string_agg(DISTINCT u.source, ', ' ORDER BY u.source) AS affected_sources
 FROM unapproved u JOIN ({_current('identity_history', 'identity_id', NOW)}) i USING (identity_id)
 GROUP BY u.identity_id"""
+
+SEGREGATION_OF_DUTIES_CONFLICTS_SQL = f"""WITH {_access(NOW)},
+    carried AS (
+      SELECT identity_id, any_value(display_name) AS display_name, entitlement_source, entitlement_id,
+             string_agg(DISTINCT account_id, ', ' ORDER BY account_id) AS accounts
+      FROM acc GROUP BY identity_id, entitlement_source, entitlement_id)
+SELECT r.rule_id, a.identity_id, a.display_name, r.source_a, r.entitlement_id_a, r.source_b,
+       r.entitlement_id_b, a.accounts AS accounts_a, b.accounts AS accounts_b
+FROM sod_rules r
+JOIN carried a ON a.entitlement_source = r.source_a AND a.entitlement_id = r.entitlement_id_a
+JOIN carried b ON b.entitlement_source = r.source_b AND b.entitlement_id = r.entitlement_id_b
+              AND b.identity_id = a.identity_id
+WHERE {_valid(NOW, 'r')} AND (r.source_a, r.entitlement_id_a) <> (r.source_b, r.entitlement_id_b)"""
+
+REVOCATIONS_NOT_CARRIED_OUT_SQL = f"""WITH {_access(NOW)},
+    decisions AS (
+      SELECT *, regexp_replace(lower(decision), '^\\s+|\\s+$', '', 'g') AS d FROM review_decisions
+      WHERE decided_at <= {NOW}),
+    standing AS (
+      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY identity_id, source, entitlement_id
+                                                  ORDER BY decided_at DESC, d DESC) AS n
+                     FROM decisions WHERE d IN ('certified', 'revoked')) WHERE n = 1 AND d = 'revoked')
+SELECT *, access_granted_date > revoked_at AS granted_again FROM (
+SELECT x.identity_id, x.via_source, x.via_account, x.entitlement_source, x.entitlement_id,
+       s.decided_at AS revoked_at, min(x.access_granted_date) AS access_granted_date
+FROM acc x JOIN standing s ON s.identity_id = x.identity_id AND s.source = x.entitlement_source
+                          AND s.entitlement_id = x.entitlement_id
+GROUP BY ALL)"""

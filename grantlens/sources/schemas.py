@@ -73,6 +73,16 @@ ACCOUNT_EXTRACTS = _schema(
     ("created_at", TS), ("last_login_at", TS), ("disabled_at", TS), ("raw_json", S),
 )
 
+SOD_RULES = _schema(
+    ("rule_id", L), ("source_a", S), ("entitlement_id_a", S), ("source_b", S), ("entitlement_id_b", S),
+    ("valid_from", TS), ("valid_to", TS),
+)
+
+REVIEW_DECISIONS = _schema(
+    ("reviewer_id", S), ("identity_id", S), ("source", S), ("entitlement_id", S), ("decision", S),
+    ("decided_at", TS),
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "identity_history": IDENTITY_HISTORY,
     "account_history": ACCOUNT_HISTORY,
@@ -84,4 +94,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "org_units": ORG_UNITS,
     "extract_runs": EXTRACT_RUNS,
     "account_extracts": ACCOUNT_EXTRACTS,
+    "sod_rules": SOD_RULES,
+    "review_decisions": REVIEW_DECISIONS,
 }
