@@ -7,8 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.functions.attributes import json_string_member
 from grantlens.functions.temporal import ts, valid_at
+from grantlens.functions.text import normalized_email as normalized
 from grantlens.operators.access import access_at, identity_access_rows
+from grantlens.operators.catalog import entitlement_list
+from grantlens.operators.directory import current_identities
 from grantlens.sources.warehouse import Warehouse
 
 SIDES = ["source_a", "entitlement_id_a", "source_b", "entitlement_id_b"]
@@ -54,3 +58,17 @@ def revocations_not_carried_out(wh: Warehouse, at: datetime) -> DataFrame:
             .select("identity_id", "via_source", "via_account", "entitlement_source", "entitlement_id",
                     "last.revoked_at", "access_granted_date",
                     (F.col("access_granted_date") > F.col("last.revoked_at")).alias("granted_again")))
+
+
+def entitlement_owner_orphans(wh: Warehouse, at: datetime) -> DataFrame:
+    """Catalog entitlements whose owner attribute names no identity (by id or email) and no team in force
+    at ``at``. Case and outer white space do not matter; entitlements without an owner give no row."""
+    people = current_identities(wh, at)
+    known = (people.select(normalized("identity_id").alias("known"))
+             .union(people.select(normalized("email")))
+             .union(wh.table("teams").where(valid_at(ts(at))).select(normalized("team_name")))
+             .where("known is not null").distinct())
+    owned = entitlement_list(wh).select(
+        "source", "entitlement_id", "name", json_string_member(F.col("attributes"), "owner").alias("owner"))
+    return (owned.withColumn("known", normalized("owner")).where("known is not null")
+            .join(known, "known", "left_anti").select("source", "entitlement_id", "name", "owner"))

@@ -442,6 +442,10 @@ def revocations_not_carried_out(spark, tables_dir, today: date = REPORT_DAY) ->
     return compliance.revocations_not_carried_out(_wh(spark, tables_dir), _now(today))
 
 
+def entitlement_owner_orphans(spark, tables_dir, today: date = REPORT_DAY) -> DataFrame:
+    return compliance.entitlement_owner_orphans(_wh(spark, tables_dir), _now(today))
+
+
 def history_integrity_report(spark, tables_dir) -> DataFrame:
     return quality.history_integrity_report(_wh(spark, tables_dir))
 

@@ -631,3 +631,16 @@ SELECT x.identity_id, x.via_source, x.via_account, x.entitlement_source, x.entit
 FROM acc x JOIN standing s ON s.identity_id = x.identity_id AND s.source = x.entitlement_source
                           AND s.entitlement_id = x.entitlement_id
 GROUP BY ALL)"""
+
+ENTITLEMENT_OWNER_ORPHANS_SQL = f"""WITH {CATALOG},
+    people AS ({_current('identity_history', 'identity_id', NOW)}),
+    known AS (SELECT identity_id AS k FROM people UNION ALL SELECT email FROM people
+              UNION ALL SELECT team_name FROM teams WHERE {_valid(NOW)}),
+    owned AS (
+      SELECT source, entitlement_id, name, attributes ->> '$.owner' AS owner FROM cat
+      WHERE json_valid(attributes) AND json_type(attributes) = 'OBJECT'
+        AND json_type(attributes, '$.owner') = 'VARCHAR')
+SELECT * FROM owned
+WHERE trim(owner, e' \\t\\r\\n') <> ''
+  AND lower(trim(owner, e' \\t\\r\\n')) NOT IN (
+    SELECT lower(trim(k, e' \\t\\r\\n')) FROM known WHERE k IS NOT NULL)"""

@@ -83,6 +83,8 @@ REVIEW_DECISIONS = _schema(
     ("decided_at", TS),
 )
 
+TEAMS = _schema(("team_name", S), ("valid_from", TS), ("valid_to", TS))
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "identity_history": IDENTITY_HISTORY,
     "account_history": ACCOUNT_HISTORY,
@@ -96,4 +98,5 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "account_extracts": ACCOUNT_EXTRACTS,
     "sod_rules": SOD_RULES,
     "review_decisions": REVIEW_DECISIONS,
+    "teams": TEAMS,
 }
