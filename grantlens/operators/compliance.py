@@ -13,6 +13,7 @@ from grantlens.functions.text import normalized_email as normalized
 from grantlens.operators.access import access_at, identity_access_rows
 from grantlens.operators.catalog import entitlement_list
 from grantlens.operators.directory import current_identities
+from grantlens.operators.review import manager_review_worksheet
 from grantlens.sources.warehouse import Warehouse
 
 SIDES = ["source_a", "entitlement_id_a", "source_b", "entitlement_id_b"]
@@ -42,22 +43,38 @@ def segregation_of_duties_conflicts(wh: Warehouse, at: datetime) -> DataFrame:
         *[F.array_join(F.sort_array(f"accounts_{side}"), ", ").alias(f"accounts_{side}") for side in "ab"])
 
 
+def standing_decisions(decisions: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest decision per key as ``last``, a struct of ``decided_at`` and ``revoked``. Only those that
+    certify or revoke count; at equal times a revocation wins."""
+    decision = F.lower(F.regexp_replace("decision", r"^\s+|\s+$", ""))
+    return (decisions.where(decision.isin("certified", "revoked")).withColumnRenamed("source", "entitlement_source")
+            .groupBy(*keys).agg(F.max(F.struct("decided_at", (decision == "revoked").alias("revoked"))).alias("last")))
+
+
+def access_review_completion(wh: Warehouse, opened: datetime, deadline: datetime) -> DataFrame:
+    """Per reviewer, how many rows of the review worksheet as of ``opened`` were certified, revoked or left
+    open by the ``deadline``. Only the row's own reviewer settles it."""
+    key = ["reviewer_id", "identity_id", "entitlement_source", "entitlement_id"]
+    in_time = wh.table("review_decisions").where(F.col("decided_at").between(ts(opened), ts(deadline)))
+    rows = manager_review_worksheet(wh, opened).select(*key).join(standing_decisions(in_time, key), key, "left")
+    return rows.groupBy("reviewer_id").agg(
+        F.count_if(~F.col("last.revoked")).alias("certified_count"),
+        F.count_if(F.col("last.revoked")).alias("revoked_count"),
+        F.count_if(F.col("last").isNull()).alias("open_count"))
+
+
 def revocations_not_carried_out(wh: Warehouse, at: datetime) -> DataFrame:
     """Access held at ``at`` whose latest review decision until then was to revoke it, per account.
 
     Decisions count in any case and with white space around them; of decisions at the same time a
     revocation wins. ``granted_again`` tells access granted anew after the decision."""
-    decision = F.lower(F.regexp_replace("decision", r"^\s+|\s+$", ""))
-    latest = (wh.table("review_decisions").where(F.col("decided_at") <= ts(at))
-              .where(decision.isin("certified", "revoked"))
-              .groupBy("identity_id", F.col("source").alias("entitlement_source"), "entitlement_id")
-              .agg(F.max(F.struct(F.col("decided_at").alias("revoked_at"),
-                                  (decision == "revoked").alias("revoked"))).alias("last"))
+    latest = (standing_decisions(wh.table("review_decisions").where(F.col("decided_at") <= ts(at)),
+                                 ["identity_id", "entitlement_source", "entitlement_id"])
               .where("last.revoked"))
     return (identity_access_rows(wh, at).join(latest, ["identity_id", "entitlement_source", "entitlement_id"])
             .select("identity_id", "via_source", "via_account", "entitlement_source", "entitlement_id",
-                    "last.revoked_at", "access_granted_date",
-                    (F.col("access_granted_date") > F.col("last.revoked_at")).alias("granted_again")))
+                    F.col("last.decided_at").alias("revoked_at"), "access_granted_date",
+                    (F.col("access_granted_date") > F.col("last.decided_at")).alias("granted_again")))
 
 
 def entitlement_owner_orphans(wh: Warehouse, at: datetime) -> DataFrame:

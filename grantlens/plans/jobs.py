@@ -446,6 +446,11 @@ def entitlement_owner_orphans(spark, tables_dir, today: date = REPORT_DAY) -> Da
     return compliance.entitlement_owner_orphans(_wh(spark, tables_dir), _now(today))
 
 
+def access_review_completion(spark, tables_dir, opened: date = date(2024, 6, 3),
+                             deadline: date = date(2024, 6, 21)) -> DataFrame:
+    return compliance.access_review_completion(_wh(spark, tables_dir), start_of_day(opened), end_of_day(deadline))
+
+
 def history_integrity_report(spark, tables_dir) -> DataFrame:
     return quality.history_integrity_report(_wh(spark, tables_dir))
 

@@ -644,3 +644,21 @@ SELECT * FROM owned
 WHERE trim(owner, e' \\t\\r\\n') <> ''
   AND lower(trim(owner, e' \\t\\r\\n')) NOT IN (
     SELECT lower(trim(k, e' \\t\\r\\n')) FROM known WHERE k IS NOT NULL)"""
+
+ACCESS_REVIEW_COMPLETION_SQL = f"""WITH worksheet AS ({{worksheet}}),
+    decided AS (
+      SELECT reviewer_id, identity_id, source, entitlement_id, decided_at,
+             regexp_replace(lower(decision), '^\\s+|\\s+$', '', 'g') AS d
+      FROM review_decisions
+      WHERE decided_at BETWEEN TIMESTAMP '2024-06-03 00:00:00' AND TIMESTAMP '2024-06-21 23:59:59'),
+    standing AS (
+      SELECT * FROM (SELECT *, row_number() OVER (
+                       PARTITION BY reviewer_id, identity_id, source, entitlement_id
+                       ORDER BY decided_at DESC, d DESC) AS n
+                     FROM decided WHERE d IN ('certified', 'revoked')) WHERE n = 1)
+SELECT w.reviewer_id, count(*) FILTER (s.d = 'certified') AS certified_count,
+       count(*) FILTER (s.d = 'revoked') AS revoked_count, count(*) FILTER (s.d IS NULL) AS open_count
+FROM worksheet w LEFT JOIN standing s ON s.reviewer_id = w.reviewer_id AND s.identity_id = w.identity_id
+     AND s.source = w.entitlement_source AND s.entitlement_id = w.entitlement_id
+GROUP BY w.reviewer_id""".format(
+    worksheet=MANAGER_REVIEW_WORKSHEET_SQL.replace(NOW, "TIMESTAMP '2024-06-03 00:00:00'"))
