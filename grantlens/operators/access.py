@@ -5,10 +5,10 @@ exists, owned (through that version's ``identity_id``) by an identity with a ver
 ``t``. Statuses are reported, not filtered; only direct grants count here (see
 ``hierarchy.inherited_access_at`` for access through entitlement links).
 
-Everything is computed for a list of instants at once: each history row is expanded only to the
-instants it covers, and the joins key on (instant, account) and (instant, identity), so several
-snapshots cost one scan of each table and no key is skewed (the hot baseline entitlements are never
-a join key until labels are attached, after aggregation).
+Several instants are computed at once: a grant stays one row with the list of instants at which it
+gave access, and is expanded to a row per instant only after all joins, so several snapshots cost one
+scan of each table and little more shuffled data than one. Joins key on the account and the identity, so
+no key is skewed (the hot baseline entitlements are never a join key until labels are attached).
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from grantlens.functions.temporal import (
     valid_during,
 )
 from grantlens.operators.catalog import entitlement_list, map_applications
-from grantlens.operators.directory import versions_at
+from grantlens.operators.directory import versions_at, versions_during
 from grantlens.operators.hierarchy import org_unit_paths
 from grantlens.sources.warehouse import Warehouse
 
@@ -99,6 +99,10 @@ def access_at(wh: Warehouse, instants: Sequence[datetime], exclude_source: str |
 
     ``who`` narrows the identities. Their accounts are found first, and only the grants of those
     accounts are aggregated and joined."""
+    if len(distinct_instants(instants)) > 1:
+        rows = access_spans(wh, instants, exclude_source)
+        rows = rows if who is None else rows.where(who)
+        return by_instant(merged_spans(rows, [c for c in rows.columns if c not in ("valid_from", "instants")]))
     people = identities_at(wh, instants)
     people = people if who is None else people.where(who)
     owned = accounts_at(wh, instants).withColumnRenamed("owner_id", "identity_id").join(
@@ -107,6 +111,48 @@ def access_at(wh: Warehouse, instants: Sequence[datetime], exclude_source: str |
     return grants.join(owned, ["as_of", "account_id"])
 
 
+def access_spans(wh: Warehouse, instants: Sequence[datetime],
+                 exclude_source: str | None = None) -> DataFrame:
+    """Access at several instants before it is expanded: a row per grant and current version of its
+    account and owner, with the array ``instants`` at which all three were in force. Overlapping grants
+    of one entitlement are separate rows.
+
+    The joined sides carry arrays, which the planner's size estimates miss, so they are merged and
+    never broadcast."""
+    points = distinct_instants(instants)
+    people = versions_during(wh.identity_history, ["identity_id"], points).select(
+        "identity_id", "display_name", "email", "employment_status", "department", "org_unit_id",
+        "job_title", "manager_id", F.col("instants").alias("_present"))
+    owned = (versions_during(wh.account_history, ["account_id"], points)
+             .select("account_id", F.col("source").alias("via_source"),
+                     F.col("username").alias("via_account"), F.col("status").alias("account_status"),
+                     "identity_id", F.col("instants").alias("_owned"))
+             .join(people.hint("merge"), "identity_id")
+             .withColumn("_owned", F.array_intersect("_owned", "_present"))
+             .where(F.size("_owned") > 0).drop("_present"))
+    grants = wh.grant_history.where(valid_during(points[0], points[-1]))
+    if exclude_source is not None:
+        grants = grants.where(F.col("entitlement_source") != exclude_source)
+    held = F.filter("_owned", lambda t: (F.col("valid_from") <= t)
+                    & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
+    return (grants.drop("recorded_at").join(owned.hint("merge"), "account_id")
+            .withColumn("instants", held).where(F.size("instants") > 0).drop("_owned", "valid_to"))
+
+
+def merged_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of ``access_spans``, not expanded yet."""
+    return spans.groupBy(*keys).agg(F.collect_list(F.struct("valid_from", "instants")).alias("_spans"))
+
+
+def by_instant(merged: DataFrame) -> DataFrame:
+    """Expands ``merged_spans`` to a row per instant, ``as_of``, with the earliest start of the grants in
+    force then."""
+    in_force = F.filter("_spans", lambda s: F.array_contains(s["instants"], F.col("as_of")))
+    return (merged.withColumn("as_of", F.explode(F.array_distinct(F.flatten("_spans.instants"))))
+            .withColumn("access_granted_date", F.array_min(F.transform(in_force, lambda s: s["valid_from"])))
+            .drop("_spans"))
+
+
 def with_entitlement_labels(df: DataFrame, wh: Warehouse, app_origin: bool = False) -> DataFrame:
     """Attach catalog name and kind and the mapped application of (entitlement_source,
     entitlement_id). The catalog side has one row per key; the Spark planner broadcasts it when
@@ -218,16 +264,15 @@ def identity_to_account_access(wh: Warehouse, email: str | Column, day: date,
 
 
 def access_at_many_instants(wh: Warehouse, instants: Sequence[datetime]) -> DataFrame:
-    """Point-in-time access of all identities at each listed instant, in one pass."""
-    rows = (access_at(wh, instants)
-            .groupBy("as_of", *ACCESS_KEY)
-            .agg(F.min("access_granted_date").alias("access_granted_date")))
+    """Point-in-time access of all identities at each listed instant, in one pass. Catalog labels are
+    attached before the rows are expanded to the instants."""
+    rows = merged_spans(access_spans(wh, instants), ACCESS_KEY)
     names = entitlement_list(wh).select(F.col("source").alias("entitlement_source"),
                                         "entitlement_id", F.col("name").alias("entitlement_name"))
     apps = map_applications(wh).select(F.col("source").alias("entitlement_source"),
                                        "entitlement_id", "app_name")
     key = ["entitlement_source", "entitlement_id"]
-    return (rows.join(names, key, "left").join(apps, key, "left")
+    return (by_instant(rows.join(names, key, "left").join(apps, key, "left"))
             .select("as_of", "identity_id", "via_source", "via_account", "entitlement_source",
                     "entitlement_id", "entitlement_name", "app_name", "access_granted_date"))
 
@@ -248,7 +293,7 @@ def month_end_instants(first_month_end: date, last_month_end: date) -> list[date
 
 def _access_keys_at(wh: Warehouse, instants: Sequence[datetime],
                     identity_filter: DataFrame | None = None) -> DataFrame:
-    rows = access_at(wh, instants)
+    rows = access_spans(wh, instants).withColumn("as_of", F.explode("instants"))
     if identity_filter is not None:
         rows = rows.join(identity_filter, "identity_id", "left_semi")
     return rows.select("as_of", "identity_id", "entitlement_source", "entitlement_id",

@@ -35,6 +35,19 @@ ROSTER_COLUMNS = ["identity_id", "identity_kind", "display_name", "email", "depa
 STALE_COLUMNS = ["account_id", "username", "source", "status", "created_at", "last_login_at"]
 
 
+def versions_during(history: DataFrame, keys: Sequence[str],
+                    instants: Sequence[datetime]) -> DataFrame:
+    """The versions of each key in force at some of the instants, each with the array ``instants`` of
+    those at which it was the current one. A version stays one row, however many instants it covers."""
+    points = distinct_instants(instants)
+    latest_first = Window.partitionBy(*keys).orderBy(F.col("valid_from").desc())
+    later = F.flatten(F.collect_list("instants").over(
+        latest_first.rowsBetween(Window.unboundedPreceding, -1)))
+    return (history.where(valid_during(points[0], points[-1]))
+            .withColumn("instants", instants_in_force(points)).where(F.size("instants") > 0)
+            .withColumn("instants", F.array_except("instants", later)).where(F.size("instants") > 0))
+
+
 def versions_at(history: DataFrame, keys: Sequence[str],
                 instants: Sequence[datetime]) -> DataFrame:
     """The version of each key in force at each instant, tagged ``as_of``.
