@@ -1,9 +1,9 @@
 """Policy coverage: held access the policy's wanted state does not approve, per day, and its
 trends.
 
-The daily tables are ``access_at`` over each day's 23:59:59 in one pass; approval is an anti-join
-on (identity, source, entitlement) with the wanted row in force that day as a join condition, so
-the wanted state is never expanded per day and the join key always includes the identity.
+Held access keeps one row with the list of day ends at which it was held. Approved day ends are taken
+off that list, joined on (identity, source, entitlement), and rows are expanded to days only at the
+end, so a range of days moves little more data than one day.
 """
 
 from __future__ import annotations
@@ -13,8 +13,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.functions.temporal import as_date, days_in_range, dt, end_of_day
-from grantlens.operators.access import access_at
+from grantlens.functions.temporal import (
+    as_date,
+    days_in_range,
+    dt,
+    end_of_day,
+    instants_in_force,
+    valid_during,
+)
+from grantlens.operators.access import access_spans
 from grantlens.operators.catalog import map_applications
 from grantlens.sources.warehouse import Warehouse
 
@@ -23,42 +30,45 @@ GRANTED_SERIES = "Granted entitlements"
 UNAPPROVED_SERIES = "Unapproved entitlements"
 
 
-def actual_with_instant(wh: Warehouse, start: date, end: date, policy_source: str) -> DataFrame:
+def held_days(wh: Warehouse, start: date, end: date, policy_source: str) -> DataFrame:
+    """One row per identity, account and entitlement held at the end of any day of the range, leaving
+    out entitlements of the policy system itself; ``held`` lists those day ends."""
     instants = [end_of_day(d) for d in days_in_range(start, end)]
-    return access_at(wh, instants, exclude_source=policy_source).select(
-        "as_of", F.to_date("as_of").alias("snapshot_date"), "identity_id", "account_id",
-        F.col("entitlement_source").alias("source"), "entitlement_id")
+    return (access_spans(wh, instants, exclude_source=policy_source)
+            .groupBy("identity_id", "account_id", F.col("entitlement_source").alias("source"), "entitlement_id")
+            .agg(F.array_distinct(F.flatten(F.collect_list("instants"))).alias("held")))
 
 
-def actual_entitlements_daily(wh: Warehouse, start: date, end: date,
-                              policy_source: str) -> DataFrame:
-    """One row per day, identity, account and entitlement held at the day's end, leaving out
-    entitlements of the policy system itself."""
-    return actual_with_instant(wh, start, end, policy_source).drop("as_of")
+def with_unapproved_days(held: DataFrame, wh: Warehouse, start: date, end: date) -> DataFrame:
+    """Adds ``unapproved``: the held day ends at which no wanted row for the same identity, source and
+    entitlement is in force. The account is not part of approval."""
+    instants = [end_of_day(d) for d in days_in_range(start, end)]
+    key = ["identity_id", "source", "entitlement_id"]
+    approved = (wh.wanted_access.where(valid_during(instants[0], instants[-1]))
+                .groupBy(*key).agg(F.flatten(F.collect_list(instants_in_force(instants))).alias("_approved")))
+    return (held.join(approved.hint("merge"), key, "left")
+            .withColumn("unapproved", F.when(F.col("_approved").isNull(), F.col("held"))
+                        .otherwise(F.array_except("held", "_approved")))
+            .drop("_approved"))
 
 
-def without_approved(actual: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of a daily actual table (with its ``as_of`` instant) that no wanted row for the same
-    identity, source and entitlement approves at that instant."""
-    a, w = actual.alias("a"), wanted.alias("w")
-    approved = ((F.col("a.identity_id") == F.col("w.identity_id"))
-                & (F.col("a.source") == F.col("w.source"))
-                & (F.col("a.entitlement_id") == F.col("w.entitlement_id"))
-                & (F.col("w.valid_from") <= F.col("a.as_of"))
-                & (F.col("w.valid_to").isNull() | (F.col("a.as_of") < F.col("w.valid_to"))))
-    return a.join(w, approved, "left_anti")
+def _per_day(rows: DataFrame, days: str) -> DataFrame:
+    return rows.withColumn("_end", F.explode(days)).withColumn("snapshot_date", F.to_date("_end")).select(*DAILY_KEY)
 
 
-def unapproved_with_instant(wh: Warehouse, start: date, end: date,
-                             policy_source: str) -> DataFrame:
-    return without_approved(actual_with_instant(wh, start, end, policy_source), wh.wanted_access)
+def actual_entitlements_daily(wh: Warehouse, start: date, end: date,
+                              policy_source: str) -> DataFrame:
+    """One row per day, identity, account and entitlement held at the day's end, leaving out
+    entitlements of the policy system itself."""
+    return _per_day(held_days(wh, start, end, policy_source), "held")
 
 
 def unapproved_entitlements_daily(wh: Warehouse, start: date, end: date,
                                   policy_source: str) -> DataFrame:
     """Daily held access with no wanted row for the same identity, source and entitlement in
     force at that day's end. The account is not part of approval."""
-    return unapproved_with_instant(wh, start, end, policy_source).select(*DAILY_KEY)
+    held = held_days(wh, start, end, policy_source)
+    return _per_day(with_unapproved_days(held, wh, start, end), "unapproved")
 
 
 def unapproved_entitlements_timeseries(unapproved: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.functions.temporal import days_in_range, dt, end_of_day
+from grantlens.functions.temporal import days_in_range, dt, end_of_day, ts
 from grantlens.operators import access, catalog, directory, hierarchy, policy
 from grantlens.sources.publication import path_exists, publish_tables, published_table
 from grantlens.session import work_dir
@@ -64,12 +64,6 @@ def _finished_days(spark: SparkSession, log_path: str, run_id: str) -> set[date]
     return {r[0] for r in done}
 
 
-def _by_day(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` stored once, in a folder per day."""
-    rows.write.partitionBy("snapshot_date").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize_policy_snapshots(wh: Warehouse, root: str, start: date, end: date,
                                  policy_source: str, run_id: str | None = None,
                                  days_per_scan: int = 7) -> DataFrame:
@@ -77,8 +71,8 @@ def materialize_policy_snapshots(wh: Warehouse, root: str, start: date, end: dat
 
     Pass the ``run_id`` of a stopped run to resume it from its first unfinished day; a new ``run_id``
     recomputes every requested day. Days outside the range are untouched. Access is worked out for
-    ``days_per_scan`` days at a time, which share one scan of the histories, and then stored day by
-    day. Returns the stored per-source time series for the range.
+    ``days_per_scan`` days at a time, which share one scan of the histories, kept as one row with the
+    days it was held and unapproved, and then stored day by day. Returns the stored per-source time series for the range.
     """
     spark = wh.spark
     run_id = run_id or uuid.uuid4().hex
@@ -88,15 +82,19 @@ def materialize_policy_snapshots(wh: Warehouse, root: str, start: date, end: dat
     for i in range(0, len(days), days_per_scan):
         chunk = days[i:i + days_per_scan]
         staged = work_dir(spark, "snapshot-days")
-        actual = _by_day(policy.actual_with_instant(wh, chunk[0], chunk[-1], policy_source), f"{staged}/actual")
-        unapproved = _by_day(policy.without_approved(actual, wh.wanted_access).select(*policy.DAILY_KEY),
-                             f"{staged}/unapproved")
-        tables = {"actual_entitlements_daily": actual.drop("as_of"),
-                  "unapproved_entitlements_daily": unapproved,
-                  "unapproved_entitlements_timeseries": policy.unapproved_entitlements_timeseries(unapproved)}
+        held = policy.held_days(wh, chunk[0], chunk[-1], policy_source)
+        policy.with_unapproved_days(held, wh, chunk[0], chunk[-1]).write.parquet(staged)
+        access_days = spark.read.parquet(staged)
         for day in chunk:
+            actual, unapproved = (
+                access_days.where(F.array_contains(days, ts(end_of_day(day))))
+                .select(dt(day).alias("snapshot_date"), "identity_id", "account_id", "source", "entitlement_id")
+                for days in ("held", "unapproved"))
+            tables = {"actual_entitlements_daily": actual,
+                      "unapproved_entitlements_daily": unapproved,
+                      "unapproved_entitlements_timeseries": policy.unapproved_entitlements_timeseries(unapproved)}
             for name, rows in tables.items():
-                (rows.where(F.col("snapshot_date") == dt(day)).drop("snapshot_date")
+                (rows.drop("snapshot_date")
                  .write.mode("overwrite").parquet(f"{root}/snapshots/{name}/snapshot_date={day.isoformat()}"))
             spark.createDataFrame([(run_id, day)], "run_id string, day date").withColumn(
                 "finished_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log_path)
