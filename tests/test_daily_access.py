@@ -12,6 +12,7 @@ DAYS = (date(2024, 6, 1), date(2024, 6, 4))
 # each report of (actual, unapproved), with the small joins of daily totals that it may broadcast
 REPORTS = {
     "actual_entitlements_daily": (lambda actual, unapproved: actual, 0),
+    "unapproved_entitlements_daily": (lambda actual, unapproved: unapproved, 0),
 }
 
 
@@ -27,3 +28,9 @@ def test_histories_are_never_broadcast(spark, name):
 def test_access_of_several_days_is_one_row_until_expanded(spark):
     held = policy.held_days(handed_over_account(spark), *DAYS, "policy").collect()
     assert sorted((r.identity_id, sorted(t.day for t in r.held)) for r in held) == [("i", [1, 2, 4]), ("j", [3])]
+
+
+def test_unapproved_days(spark):
+    wh = handed_over_account(spark)
+    rows = policy.unapproved_entitlements_daily(wh, *DAYS, "policy").collect()
+    assert sorted((r.snapshot_date.day, r.identity_id) for r in rows) == [(1, "i"), (3, "j"), (4, "i")]
