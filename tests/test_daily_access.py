@@ -13,6 +13,7 @@ DAYS = (date(2024, 6, 1), date(2024, 6, 4))
 REPORTS = {
     "actual_entitlements_daily": (lambda actual, unapproved: actual, 0),
     "unapproved_entitlements_daily": (lambda actual, unapproved: unapproved, 0),
+    "unapproved_rate_trend": (lambda actual, unapproved: policy.unapproved_rate_trend(actual, unapproved), 1),
 }
 
 
