@@ -14,6 +14,8 @@ REPORTS = {
     "actual_entitlements_daily": (lambda actual, unapproved: actual, 0),
     "unapproved_entitlements_daily": (lambda actual, unapproved: unapproved, 0),
     "unapproved_rate_trend": (lambda actual, unapproved: policy.unapproved_rate_trend(actual, unapproved), 1),
+    "unapproved_entitlements_timeseries": (
+        lambda actual, unapproved: policy.unapproved_entitlements_timeseries(unapproved), 0),
 }
 
 
