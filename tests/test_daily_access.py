@@ -16,6 +16,8 @@ REPORTS = {
     "unapproved_rate_trend": (lambda actual, unapproved: policy.unapproved_rate_trend(actual, unapproved), 1),
     "unapproved_entitlements_timeseries": (
         lambda actual, unapproved: policy.unapproved_entitlements_timeseries(unapproved), 0),
+    "approx_unapproved_identities_trend": (
+        lambda actual, unapproved: policy.approx_unapproved_identities_trend(unapproved), 0),
 }
 
 
