@@ -18,6 +18,8 @@ REPORTS = {
         lambda actual, unapproved: policy.unapproved_entitlements_timeseries(unapproved), 0),
     "approx_unapproved_identities_trend": (
         lambda actual, unapproved: policy.approx_unapproved_identities_trend(unapproved), 0),
+    "granted_vs_unapproved_trend": (lambda actual, unapproved: policy.granted_vs_unapproved_trend(
+        actual, policy.unapproved_entitlements_timeseries(unapproved)), 0),
 }
 
 
