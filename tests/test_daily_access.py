@@ -20,6 +20,7 @@ REPORTS = {
         lambda actual, unapproved: policy.approx_unapproved_identities_trend(unapproved), 0),
     "granted_vs_unapproved_trend": (lambda actual, unapproved: policy.granted_vs_unapproved_trend(
         actual, policy.unapproved_entitlements_timeseries(unapproved)), 0),
+    "unapproved_access_age": (lambda actual, unapproved: policy.unapproved_access_age(unapproved, DAYS[1]), 0),
 }
 
 
