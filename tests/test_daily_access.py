@@ -21,6 +21,8 @@ REPORTS = {
     "granted_vs_unapproved_trend": (lambda actual, unapproved: policy.granted_vs_unapproved_trend(
         actual, policy.unapproved_entitlements_timeseries(unapproved)), 0),
     "unapproved_access_age": (lambda actual, unapproved: policy.unapproved_access_age(unapproved, DAYS[1]), 0),
+    "unapproved_by_source_trend": (lambda actual, unapproved: policy.unapproved_by_source_trend(
+        policy.unapproved_entitlements_timeseries(unapproved)), 0),
 }
 
 
