@@ -44,23 +44,29 @@ def org_unit_headcount_rollup(wh: Warehouse, active: DataFrame) -> DataFrame:
                     F.coalesce("total_count", F.lit(0)).cast("bigint").alias("total_count")))
 
 
-def inherited_access_at(wh: Warehouse, at: datetime, closure: DataFrame) -> DataFrame:
+def inherited_access_at(wh: Warehouse, at: datetime, closure: DataFrame,
+                        grants_per_task: int = 250_000) -> DataFrame:
     """Effective access when holding an entitlement confers every entitlement linked beneath it.
 
-    Direct (identity, source, entitlement) triples meet the closure on (source, ancestor); the
-    union with the direct triples at distance 0 is reduced per triple to the least distance.
+    Each direct access row gets the list of what it confers, itself at distance 0 included. People are
+    then dealt to as many tasks as the number of grants asks for, and only there the lists are expanded
+    and reduced to the least distance, so a task's memory does not grow with the tables.
     """
     from grantlens.operators.access import access_at
 
-    direct = (access_at(wh, [at])
-              .select("identity_id", F.col("entitlement_source").alias("source"),
-                      "entitlement_id").distinct())
-    inherited = (direct.join(closure.withColumnRenamed("ancestor_id", "entitlement_id"),
-                             ["source", "entitlement_id"])
-                 .select("identity_id", "source", F.col("descendant_id").alias("entitlement_id"),
-                         "distance"))
-    both = direct.withColumn("distance", F.lit(0)).unionByName(inherited)
-    return (both.groupBy("identity_id", "source", "entitlement_id")
+    direct = access_at(wh, [at]).select(
+        "identity_id", F.col("entitlement_source").alias("source"), "entitlement_id")
+    below = (closure.groupBy("source", F.col("ancestor_id").alias("entitlement_id"))
+             .agg(F.collect_list(F.struct(F.col("descendant_id").alias("entitlement_id"), "distance"))
+                  .alias("_below")))
+    itself = F.array(F.struct("entitlement_id", F.lit(0).alias("distance")))
+    conferred = direct.join(below, ["source", "entitlement_id"], "left").select(
+        "identity_id", "source",
+        F.when(F.col("_below").isNull(), itself).otherwise(F.concat(itself, "_below")).alias("_conferred"))
+    tasks = max(wh.spark.sparkContext.defaultParallelism, wh.grant_history.count() // grants_per_task + 1)
+    return (conferred.repartition(tasks, "identity_id")
+            .select("identity_id", "source", F.inline("_conferred"))
+            .groupBy("identity_id", "source", "entitlement_id")
             .agg(F.min("distance").cast("int").alias("min_distance"))
             .select("identity_id", "source", "entitlement_id",
                     (F.col("min_distance") == 0).alias("is_direct"), "min_distance"))
