@@ -152,11 +152,15 @@ def entitlement_holder_counts(wh: Warehouse, at: datetime, catalog: DataFrame) -
                     F.coalesce("account_count", F.lit(0)).cast("bigint").alias("account_count")))
 
 
-def approx_entitlement_holders(wh: Warehouse, at: datetime, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct holders per entitlement held now."""
-    return (identity_entitlements(wh, at)
+def approx_entitlement_holders(wh: Warehouse, at: datetime, log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct holders per entitlement held now, straight from the access rows.
+
+    A sketch of few holders is small, so a large catalog of rarely held entitlements needs little
+    memory. The relative standard error is about ``1.04 / sqrt(2 ** log2_registers)``."""
+    return (access_at(wh, [at])
             .groupBy("entitlement_source", "entitlement_id")
-            .agg(F.approx_count_distinct("identity_id", rsd).cast("bigint").alias("approx_holders")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("identity_id", log2_registers))
+                 .cast("bigint").alias("approx_holders")))
 
 
 def approved_not_granted(wh: Warehouse, at: datetime) -> DataFrame:
