@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from grantlens.functions.temporal import as_instant
 from grantlens.operators.catalog import entitlement_list, map_applications
 from grantlens.operators.hierarchy import org_unit_paths
+from grantlens.session import checkpoint_dir
 from grantlens.sources.warehouse import Warehouse
 
 _IN_FORCE = "valid_from <= at_instant AND (valid_to IS NULL OR at_instant < valid_to)"
@@ -54,14 +55,15 @@ RETURN
          h.entitlement_source, c.entitlement_name, c.entitlement_type, h.via_account, h.via_source,
          h.access_granted_date
   FROM (
-    SELECT p.identity_id, p.display_name, p.email, p.employment_status, p.department, p.org_unit_id,
-           a.source AS via_source, a.username AS via_account, g.entitlement_source, g.entitlement_id,
+    SELECT p.identity_id, any_value(p.display_name) AS display_name, any_value(p.email) AS email,
+           any_value(p.employment_status) AS employment_status, any_value(p.department) AS department,
+           any_value(p.org_unit_id) AS org_unit_id, a.source AS via_source, a.username AS via_account, g.entitlement_source, g.entitlement_id,
            min(g.access_granted_date) AS access_granted_date
     FROM {_PEOPLE} p
     JOIN {_ACCOUNTS} a ON a.owner_id = p.identity_id
     JOIN {_GRANTS} g ON g.account_id = a.account_id
     WHERE identity_email IS NULL OR p.email = identity_email
-    GROUP BY ALL) h
+    GROUP BY p.identity_id, a.source, a.username, g.entitlement_source, g.entitlement_id) h
   LEFT JOIN audit_catalog c
     ON c.source = h.entitlement_source AND c.entitlement_id = h.entitlement_id
   LEFT JOIN audit_org_units o ON o.org_unit_id = h.org_unit_id"""
@@ -101,23 +103,24 @@ RETURN
   GROUP BY identity_id, entitlement_source, entitlement_id
   HAVING min(side) = max(side)"""
 
+CHANGES = """
+SELECT identity_id, via_source AS entitlement_source, entitlement_id, change_type
+FROM compare_access_between_dates({start}, {end})"""
+
 CHANGED_ACCESS = """
-WITH changes AS (
-  SELECT identity_id, via_source AS entitlement_source, entitlement_id, change_type
-  FROM compare_access_between_dates({start}, {end})),
-changed AS (SELECT DISTINCT identity_id FROM changes)
+WITH changed AS (SELECT DISTINCT identity_id FROM audit_changes)
 SELECT s.identity_id, s.via_source, s.via_account, s.entitlement_source, s.entitlement_id,
        s.entitlement_name, s.app_name, coalesce(c.change_type, 'UNCHANGED') AS change_type,
        s.access_granted_date
 FROM get_identity_access_snapshot(NULL, {end}) s
 LEFT SEMI JOIN changed USING (identity_id)
-LEFT JOIN (SELECT * FROM changes WHERE change_type = 'ADDED') c
+LEFT JOIN (SELECT * FROM audit_changes WHERE change_type = 'ADDED') c
   USING (identity_id, entitlement_source, entitlement_id)
 UNION ALL
 SELECT s.identity_id, s.via_source, s.via_account, s.entitlement_source, s.entitlement_id,
        s.entitlement_name, s.app_name, c.change_type, s.access_granted_date
 FROM get_identity_access_snapshot(NULL, {start}) s
-JOIN (SELECT * FROM changes WHERE change_type = 'REMOVED') c
+JOIN (SELECT * FROM audit_changes WHERE change_type = 'REMOVED') c
   USING (identity_id, entitlement_source, entitlement_id)"""
 
 
@@ -136,8 +139,13 @@ def register_audit_functions(wh: Warehouse) -> None:
 
 def investigate_access_changes(wh: Warehouse, start: datetime, end: datetime) -> DataFrame:
     """All access of everyone whose access changed between two instants, with the accounts carrying it:
-    what they hold at ``end`` as ADDED or UNCHANGED, and what they held only at ``start`` as REMOVED."""
+    what they hold at ``end`` as ADDED or UNCHANGED, and what they held only at ``start`` as REMOVED.
+
+    The changes are used three times, so they are worked out once and checkpointed."""
     register_audit_functions(wh)
     bounds = {name: f"TIMESTAMP_NTZ '{as_instant(t).isoformat(sep=' ')}'"
               for name, t in (("start", start), ("end", end))}
+    checkpoint_dir(wh.spark)
+    changes = wh.spark.sql(CHANGES.format(**bounds)).checkpoint()
+    changes.createOrReplaceTempView("audit_changes")
     return wh.spark.sql(CHANGED_ACCESS.format(**bounds))
