@@ -1,8 +1,8 @@
 """Policy coverage: held access the policy's wanted state does not approve, per day, and its
 trends.
 
-Held access keeps one row with the list of day ends at which it was held. Approved day ends are taken
-off that list, joined on (identity, source, entitlement), and rows are expanded to days only at the
+Held access keeps one row with the list of days at whose end it was held. Approved days are taken off
+that list, joined on (identity, source, entitlement), and rows are expanded to days only at the
 end, so a range of days moves little more data than one day.
 """
 
@@ -30,22 +30,28 @@ GRANTED_SERIES = "Granted entitlements"
 UNAPPROVED_SERIES = "Unapproved entitlements"
 
 
+def _dates(instants: Column) -> Column:
+    return F.transform(instants, lambda t: F.to_date(t))
+
+
 def held_days(wh: Warehouse, start: date, end: date, policy_source: str) -> DataFrame:
     """One row per identity, account and entitlement held at the end of any day of the range, leaving
-    out entitlements of the policy system itself; ``held`` lists those day ends."""
+    out entitlements of the policy system itself; ``held`` lists those days.
+
+    Lists hold dates, half the size of instants, since they are sorted and shuffled with every row."""
     instants = [end_of_day(d) for d in days_in_range(start, end)]
     return (access_spans(wh, instants, exclude_source=policy_source)
             .groupBy("identity_id", "account_id", F.col("entitlement_source").alias("source"), "entitlement_id")
-            .agg(F.array_distinct(F.flatten(F.collect_list("instants"))).alias("held")))
+            .agg(F.array_distinct(F.flatten(F.collect_list(_dates(F.col("instants"))))).alias("held")))
 
 
 def with_unapproved_days(held: DataFrame, wh: Warehouse, start: date, end: date) -> DataFrame:
-    """Adds ``unapproved``: the held day ends at which no wanted row for the same identity, source and
+    """Adds ``unapproved``: the held days at whose end no wanted row for the same identity, source and
     entitlement is in force. The account is not part of approval."""
     instants = [end_of_day(d) for d in days_in_range(start, end)]
     key = ["identity_id", "source", "entitlement_id"]
     approved = (wh.wanted_access.where(valid_during(instants[0], instants[-1]))
-                .groupBy(*key).agg(F.flatten(F.collect_list(instants_in_force(instants))).alias("_approved")))
+                .groupBy(*key).agg(F.flatten(F.collect_list(_dates(instants_in_force(instants)))).alias("_approved")))
     return (held.join(approved.hint("merge"), key, "left")
             .withColumn("unapproved", F.when(F.col("_approved").isNull(), F.col("held"))
                         .otherwise(F.array_except("held", "_approved")))
@@ -53,7 +59,7 @@ def with_unapproved_days(held: DataFrame, wh: Warehouse, start: date, end: date)
 
 
 def _per_day(rows: DataFrame, days: str) -> DataFrame:
-    return rows.withColumn("_end", F.explode(days)).withColumn("snapshot_date", F.to_date("_end")).select(*DAILY_KEY)
+    return rows.withColumn("snapshot_date", F.explode(days)).select(*DAILY_KEY)
 
 
 def actual_entitlements_daily(wh: Warehouse, start: date, end: date,

@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.functions.temporal import days_in_range, dt, end_of_day, ts
+from grantlens.functions.temporal import days_in_range, dt, end_of_day
 from grantlens.operators import access, catalog, directory, hierarchy, policy
 from grantlens.sources.publication import path_exists, publish_tables, published_table
 from grantlens.session import work_dir
@@ -66,7 +66,7 @@ def _finished_days(spark: SparkSession, log_path: str, run_id: str) -> set[date]
 
 def materialize_policy_snapshots(wh: Warehouse, root: str, start: date, end: date,
                                  policy_source: str, run_id: str | None = None,
-                                 days_per_scan: int = 7) -> DataFrame:
+                                 days_per_scan: int = 14) -> DataFrame:
     """Write or backfill the three daily snapshot tables for ``start``..``end``.
 
     Pass the ``run_id`` of a stopped run to resume it from its first unfinished day; a new ``run_id``
@@ -87,7 +87,7 @@ def materialize_policy_snapshots(wh: Warehouse, root: str, start: date, end: dat
         access_days = spark.read.parquet(staged)
         for day in chunk:
             actual, unapproved = (
-                access_days.where(F.array_contains(days, ts(end_of_day(day))))
+                access_days.where(F.array_contains(days, dt(day)))
                 .select(dt(day).alias("snapshot_date"), "identity_id", "account_id", "source", "entitlement_id")
                 for days in ("held", "unapproved"))
             tables = {"actual_entitlements_daily": actual,

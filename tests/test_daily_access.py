@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from grantlens.operators import policy
+from grantlens.plans import refresh
 from test_access_spans import handed_over_account
 
 DAYS = (date(2024, 6, 1), date(2024, 6, 4))
@@ -44,3 +45,16 @@ def test_unapproved_days(spark):
     wh = handed_over_account(spark)
     rows = policy.unapproved_entitlements_daily(wh, *DAYS, "policy").collect()
     assert sorted((r.snapshot_date.day, r.identity_id) for r in rows) == [(1, "i"), (3, "j"), (4, "i")]
+
+
+def test_days_are_kept_as_dates(spark):
+    wh = handed_over_account(spark)
+    rows = policy.with_unapproved_days(policy.held_days(wh, *DAYS, "policy"), wh, *DAYS)
+    assert {c: t for c, t in rows.dtypes if t.startswith("array")} == {"held": "array<date>", "unapproved": "array<date>"}
+
+
+def test_two_weeks_of_snapshots_are_worked_out_in_one_pass(spark, tmp_path, monkeypatch):
+    passes, held_days = [], policy.held_days
+    monkeypatch.setattr(policy, "held_days", lambda wh, *days: passes.append(days) or held_days(wh, *days))
+    refresh.materialize_policy_snapshots(handed_over_account(spark), str(tmp_path), date(2024, 5, 22), DAYS[1], "policy")
+    assert passes == [(date(2024, 5, 22), DAYS[1], "policy")]
