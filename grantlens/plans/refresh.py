@@ -112,6 +112,13 @@ def read_snapshot(spark: SparkSession, root: str, table: str, start: date, end:
             .where(F.col("snapshot_date").between(dt(start), dt(end))))
 
 
+def newest_day(snapshot: DataFrame) -> DataFrame:
+    """The rows of the newest day that has any. The day is found from the partitions' row counts, and only
+    its partition is read afterwards."""
+    day = snapshot.agg(F.max("snapshot_date")).first()[0]
+    return snapshot if day is None else snapshot.where(F.col("snapshot_date") == dt(day))
+
+
 # Reports from stored snapshots ---------------------------------------------------------------
 
 def refresh_policy_reports(spark: SparkSession, root: str, start: date, end: date,
@@ -124,12 +131,13 @@ def refresh_policy_reports(spark: SparkSession, root: str, start: date, end: dat
     ``name.<report>``.
     """
     actual, unapproved, series = (read_snapshot(spark, root, table, start, end) for table in SNAPSHOT_SCHEMAS)
+    latest = newest_day(unapproved)
     folder = publish_tables(spark, f"{root}/policy_reports", {
         "policy_coverage_daily": policy.coverage_by_day(actual, unapproved),
-        "affected_identities_latest": policy.affected_identities_latest(unapproved),
-        "unapproved_entitlements_latest": policy.unapproved_entitlements_latest(unapproved),
-        "unapproved_by_source_latest": policy.unapproved_by_source_latest(unapproved),
-        "unapproved_identities_latest": policy.unapproved_identities_latest(unapproved, active),
+        "affected_identities_latest": policy.affected_identities_latest(latest),
+        "unapproved_entitlements_latest": policy.unapproved_entitlements_latest(latest),
+        "unapproved_by_source_latest": policy.unapproved_by_source_latest(latest),
+        "unapproved_identities_latest": policy.unapproved_identities_latest(latest, active),
         "granted_vs_unapproved_trend": policy.granted_vs_unapproved_trend(actual, series),
         "unapproved_rate_trend": policy.unapproved_rate_trend(actual, unapproved),
         "unapproved_by_source_trend": policy.unapproved_by_source_trend(series),

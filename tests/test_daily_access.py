@@ -58,3 +58,12 @@ def test_two_weeks_of_snapshots_are_worked_out_in_one_pass(spark, tmp_path, monk
     monkeypatch.setattr(policy, "held_days", lambda wh, *days: passes.append(days) or held_days(wh, *days))
     refresh.materialize_policy_snapshots(handed_over_account(spark), str(tmp_path), date(2024, 5, 22), DAYS[1], "policy")
     assert passes == [(date(2024, 5, 22), DAYS[1], "policy")]
+
+
+def test_newest_day_is_the_last_one_with_rows(spark, tmp_path):
+    root = str(tmp_path)
+    refresh.materialize_policy_snapshots(handed_over_account(spark), root, *DAYS, "policy")
+    for end, newest in ((4, 4), (3, 3), (2, 1)):  # nothing is unapproved on the second day
+        stored = refresh.read_snapshot(spark, root, "unapproved_entitlements_daily", DAYS[0], date(2024, 6, end))
+        assert [r.snapshot_date.day for r in refresh.newest_day(stored).collect()] == [newest]
+    assert refresh.newest_day(stored.limit(0)).isEmpty()
