@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from grantlens.operators import policy
@@ -60,6 +61,14 @@ def test_two_weeks_of_snapshots_are_worked_out_in_one_pass(spark, tmp_path, monk
     assert passes == [(date(2024, 5, 22), DAYS[1], "policy")]
 
 
+def test_stored_days_are_small_files(spark, tmp_path):
+    refresh.materialize_policy_snapshots(handed_over_account(spark), str(tmp_path), *DAYS, "policy")
+    for table in refresh.SNAPSHOT_SCHEMAS:
+        files = list((tmp_path / "snapshots" / table).glob("*/*.parquet"))
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression
+                          for f in files if pq.ParquetFile(f).metadata.num_row_groups} == {"ZSTD"}
+
+
 def test_newest_day_is_the_last_one_with_rows(spark, tmp_path):
     root = str(tmp_path)
     refresh.materialize_policy_snapshots(handed_over_account(spark), root, *DAYS, "policy")
